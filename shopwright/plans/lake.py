@@ -38,6 +38,14 @@ class RetailLake:
     ) -> RetailLake:
         return cls(RawSource(spark, folder, until=until), ingested_at=ingested_at)
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """Raw drops by dataset name: orders, customers, clickstream."""
+        return {
+            "orders": self.source.raw_orders,
+            "customers": self.source.customer_snapshots,
+            "clickstream": self.source.click_events,
+        }
+
     # silver
     @cached_property
     def silver_orders(self) -> DataFrame:
@@ -84,6 +92,13 @@ class RetailLake:
     def fact_orders(self) -> DataFrame:
         return marts.fact_orders(self.stg_orders, self.dim_customers)
 
+    @cached_property
+    def fact_orders_at_order_time(self) -> DataFrame:
+        """The order fact plus the customer's tier and city in force at order time."""
+        return marts.fact_orders(
+            self.stg_orders, self.dim_customers, carry=("customer_tier", "city")
+        )
+
     @cached_property
     def fct_daily_metrics(self) -> DataFrame:
         return marts.fct_daily_metrics(self.fact_orders)

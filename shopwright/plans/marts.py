@@ -64,14 +64,20 @@ def dim_products(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def fact_orders(
+    stg_orders: DataFrame, dim_customers: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Each order tied to the customer version in force when it was placed.
 
     Orders before a customer's first snapshot, with a NULL time, or of customers
     without history get the unknown-member key. The product key is a hash of the
-    product id, with no catalog lookup.
+    product id, with no catalog lookup. ``carry`` names version attributes (such
+    as customer_tier) to keep beside the fact columns, so reports by attribute at
+    order time need no second join.
     """
-    versions = dim_customers.select("customer_id", "customer_sk", "valid_from", "valid_to")
+    versions = dim_customers.select(
+        "customer_id", "customer_sk", "valid_from", "valid_to", *carry
+    )
     joined = point_in_time_join(
         stg_orders, versions, key="customer_id", ts="order_timestamp"
     )
@@ -88,6 +94,7 @@ def fact_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
         "is_high_value_order",
         "order_timestamp",
         "order_date",
+        *carry,
     )
 
 
