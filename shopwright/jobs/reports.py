@@ -31,7 +31,7 @@ def invalid_status_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nonpositive_amount_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.nonpositive_amount_orders(_lake(spark, folder).fact_orders)
+    return checks.nonpositive_amount_orders(_lake(spark, folder).order_rows)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.top_customers_by_spend(_lake(spark, folder).fact_orders)
+    return sales.top_customers_by_spend(_lake(spark, folder).order_rows)
 
 
 def status_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def calendar_rolling_gmv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_order_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.hourly_order_profile(_lake(spark, folder).fact_orders)
+    return sales.hourly_order_profile(_lake(spark, folder).order_rows)
 
 
 def refund_cancel_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,19 +104,19 @@ def refund_cancel_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.copurchase_pairs(_lake(spark, folder).fact_orders)
+    return sales.copurchase_pairs(_lake(spark, folder).order_rows)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.customer_cohort_retention(_lake(spark, folder).fact_orders)
+    return sales.customer_cohort_retention(_lake(spark, folder).order_rows)
 
 
 def repeat_buyer_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.repeat_buyer_daily(_lake(spark, folder).fact_orders)
+    return sales.repeat_buyer_daily(_lake(spark, folder).order_rows)
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.customer_rfm(_lake(spark, folder).fact_orders)
+    return sales.customer_rfm(_lake(spark, folder).order_rows)
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,9 +192,9 @@ def identity_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_view_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
-    return clicks.product_view_to_purchase(lake.stg_clickstream, lake.fact_orders)
+    return clicks.product_view_to_purchase(lake.stg_clickstream, lake.order_rows)
 
 
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
-    return clicks.last_touch_attribution(lake.fact_orders, lake.stg_clickstream)
+    return clicks.last_touch_attribution(lake.order_rows, lake.stg_clickstream)

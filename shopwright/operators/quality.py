@@ -1,8 +1,8 @@
 """Declarative data-quality checks whose result rows are violations.
 
-A check set for one model is evaluated with one aggregate pass for all not-null,
-accepted-values and positive-amount checks, plus one grouping per unique key, so
-adding a check does not add a scan.
+The checks of one model are evaluated together: the model is grouped once by its
+unique key, and the same grouping carries the not-null and positive-amount
+violation counts, so adding a row-level check does not add a pass over the model.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["model", "column_name", "check_name", "failures", "passed"]
@@ -62,37 +62,57 @@ def positive_violations(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull() | (F.col(column) <= 0))
 
 
+def _row_checks(checks: ModelChecks) -> list[tuple[str, str, Column]]:
+    """(column, check, per-row violation flag) of the row-level checks."""
+    out = [(c, "not_null", F.col(c).isNull()) for c in checks.not_null]
+    out += [(c, "positive_amount", F.col(c).isNull() | (F.col(c) <= 0)) for c in checks.positive]
+    return out
+
+
 def evaluate(df: DataFrame, checks: ModelChecks) -> DataFrame:
-    """One row per declared check: (model, column_name, check_name, failures)."""
+    """One row per declared check: (model, column_name, check_name, failures).
+
+    With a unique key, the model is grouped by that key once; the same grouping
+    carries the per-row violation counts, which are then summed, so the unique
+    and row-level checks share one pass over the model. Accepted-values checks
+    count distinct offending values in a second aggregate.
+    """
+    row_checks = _row_checks(checks)
+    results: dict[tuple[str, str], Column] = {}
     parts: list[DataFrame] = []
-    scalar_aggs = []
-    scalar_names = []
-    for c in checks.not_null:
-        scalar_aggs.append(F.count_if(F.col(c).isNull()))
-        scalar_names.append((c, "not_null"))
+    if checks.unique:
+        key = checks.unique[0]
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("__n"),
+            *[F.count_if(flag).alias(f"__r{i}") for i, (_, _, flag) in enumerate(row_checks)],
+        )
+        totals = per_key.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("__unique"),
+            *[F.sum(f"__r{i}").alias(f"__r{i}") for i in range(len(row_checks))],
+        )
+        results[(key, "unique")] = F.col("__unique")
+        for extra in checks.unique[1:]:
+            n = unique_violations(df, extra).agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(n.select(F.lit(extra).alias("column_name"), F.lit("unique").alias("check_name"), "failures"))
+    else:
+        totals = df.agg(
+            *[F.count_if(flag).alias(f"__r{i}") for i, (_, _, flag) in enumerate(row_checks)],
+        )
+    for i, (c, name, _) in enumerate(row_checks):
+        results[(c, name)] = F.col(f"__r{i}")
+    rows = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(name).alias("check_name"),
+            F.coalesce(expr, F.lit(0)).cast("long").alias("failures"),
+        )
+        for (c, name), expr in results.items()
+    ])
+    parts.insert(0, totals.select(F.inline(rows)))
     for c, values in checks.accepted_values.items():
         outside = F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(values)), F.col(c))
-        scalar_aggs.append(F.count_distinct(outside))
-        scalar_names.append((c, "accepted_values"))
-    for c in checks.positive:
-        scalar_aggs.append(F.count_if(F.col(c).isNull() | (F.col(c) <= 0)))
-        scalar_names.append((c, "positive_amount"))
-    if scalar_aggs:
-        agg = df.agg(*[a.cast("long").alias(f"f{i}") for i, a in enumerate(scalar_aggs)])
-        rows = F.array(*[
-            F.struct(
-                F.lit(col).alias("column_name"),
-                F.lit(name).alias("check_name"),
-                F.col(f"f{i}").alias("failures"),
-            )
-            for i, (col, name) in enumerate(scalar_names)
-        ])
-        parts.append(agg.select(F.inline(rows)))
-    for c in checks.unique:
-        n = unique_violations(df, c).agg(F.count(F.lit(1)).cast("long").alias("failures"))
-        parts.append(n.select(
-            F.lit(c).alias("column_name"), F.lit("unique").alias("check_name"), "failures"
-        ))
+        n = df.agg(F.count_distinct(outside).cast("long").alias("failures"))
+        parts.append(n.select(F.lit(c).alias("column_name"), F.lit("accepted_values").alias("check_name"), "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -99,6 +99,17 @@ class RetailLake:
             self.stg_orders, self.dim_customers, carry=("customer_tier", "city")
         )
 
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        """The order fact's rows without its surrogate keys.
+
+        The fact holds exactly one row per staged order (customer versions never
+        overlap, so the point-in-time join neither adds nor drops rows) and copies
+        every other column from staging. Reports that read none of the keys use
+        the staged orders directly and skip building the customer history.
+        """
+        return self.stg_orders
+
     @cached_property
     def fct_daily_metrics(self) -> DataFrame:
-        return marts.fct_daily_metrics(self.fact_orders)
+        return marts.fct_daily_metrics(self.order_rows)
