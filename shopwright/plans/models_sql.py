@@ -22,8 +22,8 @@ def parse_ts_sql(column: str) -> str:
 
 
 def money_sql(column: str) -> str:
-    """Double to decimal(10,2) as Spark does it: via the shortest decimal text."""
-    return f"CASE WHEN isnan({column}) THEN NULL ELSE cast(cast({column} AS VARCHAR) AS DECIMAL(10,2)) END"
+    """Double to decimal(10,2) as Spark does it: via the shortest decimal text; NaN is NULL."""
+    return f"try_cast(cast({column} AS VARCHAR) AS DECIMAL(10,2))"
 
 
 SILVER_ORDERS_CTE = f"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import completed_sum, money_sum, month_start
 from shopwright.operators.joins import lookup_join
 
-COMPLETED = F.col("status") == F.lit("COMPLETED")
+
+def _completed():
+    return F.col("status") == F.lit("COMPLETED")
 
 
 def _one_row_key(df: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def product_daily_sales(stg_orders: DataFrame) -> DataFrame:
         F.col("order_date").isNotNull() & F.col("product_id").isNotNull()
     ).groupBy("order_date", "product_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(F.when(COMPLETED, F.col("quantity"))), F.lit(0))
+        F.coalesce(F.sum(F.when(_completed(), F.col("quantity"))), F.lit(0))
         .cast("long").alias("completed_units"),
         completed_sum("total_amount").alias("completed_revenue"),
     )
@@ -41,7 +43,7 @@ def product_daily_sales(stg_orders: DataFrame) -> DataFrame:
 
 def top_products_by_category(stg_orders: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products of each category by completed revenue, ties by product id."""
-    per_product = stg_orders.filter(COMPLETED & F.col("product_id").isNotNull()).groupBy(
+    per_product = stg_orders.filter(_completed() & F.col("product_id").isNotNull()).groupBy(
         "product_category", "product_id"
     ).agg(
         money_sum("total_amount").alias("revenue"),
@@ -64,7 +66,7 @@ def top_customers_by_spend(fact_orders: DataFrame, top: int = 100) -> DataFrame:
     ``top`` rows), then only customers at or above it are ranked, so no single task
     ever sorts all customers.
     """
-    per_customer = fact_orders.filter(COMPLETED & F.col("customer_id").isNotNull()).groupBy(
+    per_customer = fact_orders.filter(_completed() & F.col("customer_id").isNotNull()).groupBy(
         "customer_id"
     ).agg(
         money_sum("total_amount").alias("revenue"),
@@ -161,7 +163,7 @@ def copurchase_pairs(fact_orders: DataFrame, min_baskets: int = 5) -> DataFrame:
     """
     items = (
         fact_orders.filter(
-            COMPLETED
+            _completed()
             & F.col("customer_id").isNotNull()
             & F.col("order_date").isNotNull()
             & F.col("product_id").isNotNull()
@@ -241,7 +243,7 @@ def repeat_buyer_daily(fact_orders: DataFrame) -> DataFrame:
 def customer_rfm(fact_orders: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value of buyers, as of the last order date."""
     done = fact_orders.filter(
-        COMPLETED & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+        _completed() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
     per_customer = done.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
