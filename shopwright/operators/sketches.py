@@ -1,7 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
-- Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
-  relative standard deviation well inside the stated tolerance.
+- Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+  small groups are counted from an exact list of hashed coupons, large ones with
+  2^lgK registers (relative standard error about 1.04 / sqrt(2^lgK)). Sketches
+  are mergeable, so per-day sketches can be combined into longer periods.
 - Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``), whose
   rank error is at most n / accuracy.
 - Heavy hitters use mergeable Misra-Gries summaries: each partition keeps at most
@@ -23,10 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(c: Column | str, relative_error: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count; 0 when there are no non-NULL values."""
+def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:
+    """Approximate distinct count of non-NULL values; 0 when there are none.
+
+    With the default lg_k = 14 the relative standard error is about 0.8%.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.approx_count_distinct(col, rsd=relative_error).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_quantiles(c: Column | str, quantiles: Sequence[float], accuracy: int = 10_000) -> Column:

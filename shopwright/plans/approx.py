@@ -9,9 +9,9 @@ from shopwright.functions.columns import month_start
 from shopwright.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from shopwright.plans.clicks import product_interactions
 
-# HyperLogLog++ relative standard deviation: 1%, so the stated 5% bound is five
-# standard deviations.
-DISTINCT_RSD = 0.01
+# HLL sketch size 2^14: relative standard error about 0.8%, so the stated 5%
+# bound is about six standard errors; small groups are counted exactly.
+DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 # Heavy-hitter count error: at most 0.1% of the month's rows.
@@ -21,8 +21,8 @@ TOP_PAGES_EPSILON = 0.001
 def approx_daily_visitors(stg_clickstream: DataFrame) -> DataFrame:
     """Approximate distinct customers and sessions per day."""
     return stg_clickstream.filter(F.col("event_date").isNotNull()).groupBy("event_date").agg(
-        approx_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"),
-        approx_distinct("session_id", DISTINCT_RSD).alias("approx_sessions"),
+        approx_distinct("customer_id", DISTINCT_LG_K).alias("approx_customers"),
+        approx_distinct("session_id", DISTINCT_LG_K).alias("approx_sessions"),
     )
 
 
@@ -55,5 +55,5 @@ def approx_product_reach(stg_clickstream: DataFrame) -> DataFrame:
     """Approximate distinct sessions viewing each product page."""
     views = product_interactions(stg_clickstream).filter(F.col("kind") == "view")
     return views.groupBy("product_id").agg(
-        approx_distinct("session_id", DISTINCT_RSD).alias("approx_view_sessions")
+        approx_distinct("session_id", DISTINCT_LG_K).alias("approx_view_sessions")
     )
