@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows.
@@ -22,15 +19,18 @@ def lookup_join(
     lookup: DataFrame,
     on: str | list[str],
     how: str = "left",
-    broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+    broadcast_row_limit: int | None = None,
 ) -> DataFrame:
     """Join facts to a lookup table, broadcasting the lookup only when it is small.
 
-    The lookup's row count is checked first; beyond the limit the join is left to
-    a shuffle join (with adaptive skew splitting) instead of a broadcast that
-    would grow with the data.
+    By default the decision is Spark's: the planner broadcasts a side whose
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution re-plans with measured sizes, so a lookup that grows beyond the
+    threshold falls back to a shuffle join with skew splitting. With
+    ``broadcast_row_limit`` the lookup's row count is checked first (a job that
+    reads at most that many rows) and the broadcast is forced only below it.
     """
-    if has_at_most(lookup, broadcast_row_limit):
+    if broadcast_row_limit is not None and has_at_most(lookup, broadcast_row_limit):
         lookup = F.broadcast(lookup)
     return facts.join(lookup, on=on, how=how)
 
