@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from shopwright.config import prepare_session, run_instant
 from shopwright.operators.quality import QualityGateFailed, failed_checks
 from shopwright.plans import checks, marts, silver, staging
-from shopwright.sources import files
+from shopwright.sources import files, warehouse
 from shopwright.sources.tables import RawSource
 
 DEFAULT_LANDING_DATE = dt.date(2025, 11, 28)
@@ -227,15 +227,21 @@ def run_daily_batch(
     landing_date: dt.date,
     raise_on_failure: bool = True,
     ingested_at: str | None = None,
+    export: bool = True,
+    warehouse_url: str | None = None,
 ) -> DataFrame:
-    """Load drop ``landing_date``, rebuild staging and marts, and run the checks.
+    """Load drop ``landing_date``, export it, rebuild staging and marts, run the checks.
 
+    The drop's silver rows, as written, are appended to the warehouse landing
+    tables (``export``); an export error raises ``ExportFailed`` and ends the run.
     Returns the evaluated check report (one row per check). With
     ``raise_on_failure`` a failing check raises ``QualityGateFailed`` after all
     checks ran and the marts were written.
     """
     prepare_session(spark)
-    load_drops(drops.only([landing_date]), root, ingested_at)
+    written = load_drops(drops.only([landing_date]), root, ingested_at)
+    if export:
+        warehouse.export_silver(written, warehouse_url)
     views = publish_staging(spark, root)
     built = rebuild_marts(spark, root, views)
     # The report is small and read twice (verdict, then the caller); the marts it
@@ -267,6 +273,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--date", required=True, type=dt.date.fromisoformat)
     parser.add_argument("--root", required=True, help="storage root: local path or s3a:// URI")
     parser.add_argument("--raw-tables", help="folder of raw Parquet tables instead of landed files")
+    parser.add_argument("--no-export", action="store_true", help="skip the warehouse export")
     args = parser.parse_args(argv)
     spark = prepare_session(SparkSession.builder.appName("shopwright-daily").getOrCreate())
     if args.raw_tables:
@@ -274,8 +281,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         drops = Drops.from_landing(spark, args.root, [args.date])
     try:
-        report = run_daily_batch(spark, drops, args.root, args.date)
-    except QualityGateFailed as failed:
+        report = run_daily_batch(spark, drops, args.root, args.date, export=not args.no_export)
+    except (QualityGateFailed, warehouse.ExportFailed) as failed:
         print(str(failed), file=sys.stderr)
         return 1
     report.show(30, truncate=False)

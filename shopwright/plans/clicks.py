@@ -13,8 +13,6 @@ from shopwright.operators.sessions import sessionize
 PRODUCT_PREFIX = "/product/"
 CART_ADD_PATH = "/cart/add"
 
-STAGES = ["browse", "product_view", "cart", "conversion"]
-
 
 def _is(page_type: str):
     return F.col("page_type") == F.lit(page_type)
