@@ -126,3 +126,18 @@ def test_recommendations_skip_bought_products(spark, small_dir):
         "status = 'COMPLETED'").select("customer_id", "product_id").distinct()
     assert recs.join(bought, ["customer_id", "product_id"]).count() == 0
     assert recs.groupBy("customer_id").count().agg(F.max("count")).first()[0] <= 10
+
+
+def test_propensity_ranks_held_out_sessions(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    scored = insights.session_conversion_propensity(spark, folder)
+    labels = reports.session_funnel(spark, folder).select(
+        "session_id", (F.col("conversion_events") > 0).cast("double").alias("label"))
+    joined = scored.join(labels, "session_id")
+    assert joined.count() >= 1000
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
+    assert auc >= 0.60
