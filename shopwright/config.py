@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -80,19 +79,3 @@ def join_path(root: str, *parts: str) -> str:
 def run_instant() -> str:
     """One load instant per run, as UTC text accepted by a timestamp_ntz cast."""
     return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-
-
-def local_path(path: str) -> str:
-    """The file-system path of a ``file:`` URI or a plain path."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

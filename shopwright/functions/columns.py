@@ -142,10 +142,6 @@ def ratio_half_away(num: Column, den: Column, scale_num: int = 1) -> Column:
     return F.when(d != 0, (q * sign / F.lit(100)).cast("decimal(20,2)"))
 
 
-def whole_cents_to_money(c: Column) -> Column:
-    return (c.cast("decimal(38,0)") / F.lit(100)).cast("decimal(20,2)")
-
-
 def money_sum(c: Column | str) -> Column:
     """Sum of decimal(10,2) amounts as decimal(20,2)."""
     return F.sum(_c(c)).cast("decimal(20,2)")
@@ -185,8 +181,3 @@ def date_partition_path(d: Column | str) -> Column:
         F.lit("/month="), F.date_format(x, "MM"),
         F.lit("/day="), F.date_format(x, "dd"),
     )
-
-
-def day_path(d) -> str:
-    """Python twin of ``date_partition_path`` for one landing day."""
-    return f"year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"

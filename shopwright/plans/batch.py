@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwright.config import prepare_session, run_instant
+from shopwright.config import prepare_session, run_instant, storage_root
 from shopwright.operators.quality import QualityGateFailed, failed_checks
 from shopwright.plans import checks, marts, silver, staging
 from shopwright.sources import files, warehouse
@@ -90,9 +90,6 @@ SILVER_COLUMNS = {
     "customers": silver.SILVER_CUSTOMER_COLUMNS,
 }
 
-MARTS = ["dim_customers", "dim_products", "fact_orders", "fct_daily_metrics"]
-
-
 @dataclass
 class Drops:
     """Raw rows of the drops to load, one DataFrame per dataset, plus the catalog."""
@@ -271,11 +268,13 @@ def resume_from(
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("--date", required=True, type=dt.date.fromisoformat)
-    parser.add_argument("--root", required=True, help="storage root: local path or s3a:// URI")
+    parser.add_argument("--root", help="storage root: local path or s3a:// URI "
+                        "(default: the session's shopwright.storage.root)")
     parser.add_argument("--raw-tables", help="folder of raw Parquet tables instead of landed files")
     parser.add_argument("--no-export", action="store_true", help="skip the warehouse export")
     args = parser.parse_args(argv)
     spark = prepare_session(SparkSession.builder.appName("shopwright-daily").getOrCreate())
+    args.root = args.root or storage_root(spark)
     if args.raw_tables:
         drops = Drops.from_raw_tables(RawSource(spark, args.raw_tables))
     else:

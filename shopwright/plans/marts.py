@@ -81,21 +81,10 @@ def fact_orders(
     joined = point_in_time_join(
         stg_orders, versions, key="customer_id", ts="order_timestamp"
     )
-    return joined.select(
-        "order_id",
-        "customer_id",
-        F.coalesce(F.col("customer_sk"), unknown_member_key()).alias("customer_sk"),
-        "product_id",
-        surrogate_key("product_id").alias("product_sk"),
-        "quantity",
-        "unit_price",
-        "total_amount",
-        "status",
-        "is_high_value_order",
-        "order_timestamp",
-        "order_date",
-        *carry,
-    )
+    keyed = joined.withColumn(
+        "customer_sk", F.coalesce(F.col("customer_sk"), unknown_member_key())
+    ).withColumn("product_sk", surrogate_key("product_id"))
+    return keyed.select(*FACT_ORDER_COLUMNS, *carry)
 
 
 def daily_rollup(fact_orders: DataFrame) -> DataFrame:
