@@ -2,8 +2,10 @@
 
 Each left node starts with its own id as label. Every round, a right node takes the
 smallest label of its left neighbours and a left node the smallest label of its
-right neighbours; rounds repeat until no label changes, so every node ends with
-the smallest left id of its component. Labels are checkpointed to the shared
+right neighbours; then every left node jumps to its label's label (pointer
+jumping), which halves long label chains, so the number of rounds grows with the
+logarithm of the component diameter rather than the diameter. Rounds repeat until
+no label changes, and every node ends with the smallest left id of its component. Labels are checkpointed to the shared
 checkpoint folder each round, which bounds the lineage and lets a lost executor
 be recovered from the last round instead of from the start.
 """
@@ -36,10 +38,21 @@ def bipartite_components(
         proposed = (
             e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("__new"))
         )
+        stepped = labels.join(proposed, left, "left").select(
+            left,
+            F.least(F.col("label"), F.coalesce("__new", "label")).alias("label"),
+            F.col("label").alias("__old"),
+        )
+        # A label is itself a left node; take that node's label too.
+        hops = stepped.select(F.col(left).alias("label"), F.col("label").alias("__hop"))
         updated = (
-            labels.join(proposed, left, "left")
-            .select(left, F.least(F.col("label"), F.coalesce("__new", "label")).alias("label"),
-                    (F.col("__new") < F.col("label")).alias("__changed"))
+            stepped.join(hops, "label", "left")
+            .select(
+                left,
+                F.least(F.col("label"), F.coalesce("__hop", "label")).alias("label"),
+                "__old",
+            )
+            .withColumn("__changed", F.col("label") < F.col("__old"))
             .checkpoint(eager=True)
         )
         changed = updated.filter(F.col("__changed")).limit(1).count()

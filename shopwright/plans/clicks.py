@@ -9,6 +9,7 @@ from shopwright.functions.columns import url_path
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.graph import bipartite_components
 from shopwright.operators.sessions import sessionize
+from shopwright.operators.windows import trailing_distinct_counts
 
 PRODUCT_PREFIX = "/product/"
 CART_ADD_PATH = "/cart/add"
@@ -152,27 +153,14 @@ def daily_active_visitors(stg_clickstream: DataFrame) -> DataFrame:
 def rolling_active_customers(stg_clickstream: DataFrame) -> DataFrame:
     """Exact daily, 7-day and 30-day distinct signed-in customers on each active day.
 
-    Each distinct (customer, day) is fanned out to the days whose trailing windows
-    contain it (30 at most), and counted per target day; there is no per-customer
-    sort, so an extremely active customer costs no more than any other.
+    Counted from per-customer coverage intervals (see
+    ``operators.windows.trailing_distinct_counts``): no row is copied per window
+    day and no task holds more than one customer's active days.
     """
-    active = (
-        stg_clickstream.filter(F.col("customer_id").isNotNull() & F.col("event_date").isNotNull())
-        .select("customer_id", "event_date")
-        .distinct()
+    active = stg_clickstream.select("customer_id", "event_date")
+    return trailing_distinct_counts(
+        active, "customer_id", "event_date", {"dau": 1, "wau": 7, "mau": 30}
     )
-    days = active.select("event_date").distinct()
-    spread = active.select(
-        "customer_id",
-        F.col("event_date").alias("__seen"),
-        F.explode(F.sequence(F.lit(0), F.lit(29))).alias("__offset"),
-    ).withColumn("event_date", F.date_add("__seen", F.col("__offset")))
-    counts = spread.join(days, "event_date", "left_semi").groupBy("event_date").agg(
-        F.count_distinct(F.when(F.col("__offset") == 0, F.col("customer_id"))).alias("dau"),
-        F.count_distinct(F.when(F.col("__offset") <= 6, F.col("customer_id"))).alias("wau"),
-        F.count_distinct("customer_id").alias("mau"),
-    )
-    return counts
 
 
 def crawler_sessions(

@@ -70,3 +70,20 @@ def test_url_helpers(spark):
     rows = [("/cart/add?item=PROD-00001&qty=2",), ("/cart/add?qty=1&item=PROD-00002",), ("/cart/add",)]
     assert _one(spark, rows, "u string", C.url_path("u")) == ["/cart/add"] * 3
     assert _one(spark, rows, "u string", C.url_query_param("u", "item")) == ["PROD-00001", "PROD-00002", None]
+
+
+def test_trailing_distinct_counts_at_window_edges(spark):
+    from shopwright.operators.windows import trailing_distinct_counts
+
+    d0 = dt.date(2026, 1, 1)
+    days = {"a": [0, 7, 14, 15], "b": [0, 6], "c": [30], "d": [0, 0]}
+    rows = [(k, d0 + dt.timedelta(days=x)) for k, xs in days.items() for x in xs] + [(None, d0)]
+    got = {r.d: (r.dau, r.wau, r.mau) for r in trailing_distinct_counts(
+        spark.createDataFrame(rows, "k string, d date"), "k", "d", {"dau": 1, "wau": 7, "mau": 30}).collect()}
+    active = sorted({d0 + dt.timedelta(days=x) for xs in days.values() for x in xs})
+    for day in active:
+        def count(width):
+            return sum(any(0 <= (day - (d0 + dt.timedelta(days=x))).days < width for x in xs)
+                       for xs in days.values())
+        assert got[day] == (count(1), count(7), count(30))
+    assert set(got) == set(active)

@@ -141,3 +141,18 @@ def test_propensity_ranks_held_out_sessions(spark):
     assert joined.count() >= 1000
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
     assert auc >= 0.60
+
+
+def test_components_of_a_long_chain(spark):
+    from shopwright.operators.graph import bipartite_components
+
+    # Made-up chain: customer i shares session i with customer i + 1, listed in
+    # descending id order so the smallest id sits at the far end of the chain.
+    n = 120
+    edges = [(f"c{i:04d}", f"s{i:04d}") for i in range(n)] + [(f"c{i + 1:04d}", f"s{i:04d}") for i in range(n)]
+    edges += [("z1", "lonely")]
+    df = spark.createDataFrame(edges, "customer_id string, session_id string")
+    got = {r.customer_id: r.component_id for r in
+           bipartite_components(df, "customer_id", "session_id", max_rounds=20).collect()}
+    assert all(v == "c0000" for k, v in got.items() if k != "z1")
+    assert got["z1"] == "z1" and len(got) == n + 2
