@@ -156,3 +156,26 @@ def test_components_of_a_long_chain(spark):
            bipartite_components(df, "customer_id", "session_id", max_rounds=20).collect()}
     assert all(v == "c0000" for k, v in got.items() if k != "z1")
     assert got["z1"] == "z1" and len(got) == n + 2
+
+
+def test_forecast_beats_last_week_on_held_out_days(spark):
+    import datetime as dt
+
+    from shopwright.plans import learning
+    from tests.conftest import data_dir
+
+    daily = RetailLake.from_folder(spark, data_dir("sf0.1")).fct_daily_metrics.filter("order_date is not null")
+    actual = {r.order_date: float(r.daily_gmv) for r in daily.collect()}
+    cut = max(actual) - dt.timedelta(days=28)
+    forecast = learning.daily_gmv_forecast(daily.filter(F.col("order_date") <= cut)).collect()
+    model_err, naive_err = [], []
+    for r in forecast:
+        if r.forecast_date not in actual:
+            continue
+        weeks_ahead = (r.forecast_date - cut).days // 7 + 1
+        known = r.forecast_date - dt.timedelta(days=7 * weeks_ahead)
+        truth = actual[r.forecast_date]
+        model_err.append(abs(r.forecast_gmv - truth) / truth)
+        naive_err.append(abs(actual[known] - truth) / truth)
+    assert len(model_err) >= 20
+    assert sum(model_err) < sum(naive_err)
