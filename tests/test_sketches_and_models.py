@@ -179,3 +179,24 @@ def test_forecast_beats_last_week_on_held_out_days(spark):
         naive_err.append(abs(actual[known] - truth) / truth)
     assert len(model_err) >= 20
     assert sum(model_err) < sum(naive_err)
+
+
+def test_churn_risk_ranks_held_out_customers(spark):
+    import datetime as dt
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from shopwright.plans import learning
+    from tests.conftest import data_dir
+
+    lake = RetailLake.from_folder(spark, data_dir("sf0.1"))
+    orders = lake.order_rows
+    as_of = orders.agg(F.max("order_date")).first()[0] - dt.timedelta(days=90)
+    risk = learning.customer_churn_risk(
+        orders.filter(F.col("order_date") <= as_of), lake.stg_clickstream.filter(F.col("event_date") <= as_of))
+    ordered = orders.filter((F.col("order_date") > as_of) & F.col("customer_id").isNotNull()).select(
+        "customer_id").distinct().withColumn("__ordered", F.lit(1))
+    labelled = risk.join(ordered, "customer_id", "left").withColumn(
+        "label", F.col("__ordered").isNull().cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_risk", labelCol="label").evaluate(labelled)
+    assert auc >= 0.6
