@@ -198,3 +198,13 @@ def product_view_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
     return clicks.last_touch_attribution(lake.order_rows, lake.stg_clickstream)
+
+
+def basket_size_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed basket counts and sizes per order day."""
+    return sales.basket_size_daily(_lake(spark, folder).order_rows)
+
+
+def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Session length and depth by start day and first device, crawlers excluded."""
+    return clicks.session_duration_profile(_lake(spark, folder).stg_clickstream)

@@ -327,3 +327,27 @@ def last_touch_attribution(
         F.when(in_range, F.col("__touch.__ref")).alias("referral_source"),
         F.coalesce(in_range, F.lit(False)).alias("attributed"),
     )
+
+
+def session_duration_profile(stg_clickstream: DataFrame) -> DataFrame:
+    """Session length and depth by start day and first device, crawlers excluded.
+
+    Sessions as in the funnel, dated by their first event; a session's device is
+    that of its first row. Sessions flagged by ``crawler_sessions`` are left out.
+    """
+    funnel = session_funnel(stg_clickstream).filter(F.col("first_event").isNotNull())
+    order = [F.col("event_timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_first(),
+             F.col("page_url").asc_nulls_first(), F.col("device_type").asc_nulls_first()]
+    device = first_events(stg_clickstream, 1, order).select("session_id", "device_type")
+    human = funnel.join(crawler_sessions(stg_clickstream).select("session_id"), "session_id", "left_anti")
+    sessions = human.join(device, "session_id").withColumn(
+        "__seconds",
+        (F.unix_micros(F.col("last_event").cast("timestamp"))
+         - F.unix_micros(F.col("first_event").cast("timestamp"))) / F.lit(1_000_000.0),
+    )
+    return sessions.groupBy(F.to_date("first_event").alias("session_date"), "device_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(F.col("__seconds").cast("double")).alias("mean_seconds"),
+        F.max("__seconds").alias("max_seconds"),
+        F.avg(F.col("events").cast("double")).alias("mean_events"),
+    )

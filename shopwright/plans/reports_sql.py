@@ -441,3 +441,25 @@ c AS (SELECT o.oid, s.event_id, s.event_timestamp, s.referral_source,
 SELECT o.order_id, o.customer_id, o.order_timestamp, c.event_id AS touch_event_id, c.event_timestamp AS touch_time,
        c.referral_source, c.oid IS NOT NULL AS attributed
 FROM o LEFT JOIN c ON o.oid = c.oid AND c.rn = 1""")
+
+BASKET_SIZE_DAILY_SQL = with_ctes(*ORDERS_CHAIN, """
+b AS (SELECT order_date, customer_id, count(*) AS items, sum(total_amount) AS amount FROM stg_orders
+      WHERE status = 'COMPLETED' AND customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)""", select="""
+SELECT order_date, count(*)::BIGINT AS baskets, avg(items::DOUBLE) AS mean_items, max(items)::BIGINT AS max_items,
+       avg(amount::DOUBLE) AS mean_amount
+FROM b GROUP BY order_date""")
+
+SESSION_DURATION_PROFILE_SQL = with_ctes(*CLICK_CHAIN, SESSION_FUNNEL_CTE, """
+firsts AS (SELECT session_id, device_type FROM (
+             SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp ASC NULLS LAST,
+                     event_id ASC NULLS FIRST, page_url ASC NULLS FIRST, device_type ASC NULLS FIRST) AS rn
+             FROM stg_clickstream WHERE session_id IS NOT NULL) WHERE rn = 1),
+crawlers AS (SELECT session_id FROM (SELECT session_id, event_date, count(*) AS n FROM stg_clickstream
+               WHERE session_id IS NOT NULL AND event_date IS NOT NULL GROUP BY 1, 2)
+             GROUP BY session_id HAVING count(*) > 7 OR max(n) > 500),
+s AS (SELECT f.*, d.device_type, epoch(f.last_event) - epoch(f.first_event) AS secs
+      FROM session_funnel f JOIN firsts d USING (session_id)
+      WHERE f.first_event IS NOT NULL AND f.session_id NOT IN (SELECT session_id FROM crawlers))""", select="""
+SELECT cast(first_event AS DATE) AS session_date, device_type, count(*)::BIGINT AS sessions,
+       avg(secs::DOUBLE) AS mean_seconds, max(secs)::DOUBLE AS max_seconds, avg(events::DOUBLE) AS mean_events
+FROM s GROUP BY 1, 2""")

@@ -313,3 +313,20 @@ def revenue_at_order_time(enriched_fact: DataFrame, attribute: str) -> DataFrame
         money_sum("total_amount").alias("gmv"),
         completed_sum("total_amount").alias("completed_revenue"),
     )
+
+
+def basket_size_daily(order_rows: DataFrame) -> DataFrame:
+    """Per order day: completed baskets (one customer's orders of the day), their
+    mean and largest item count and their mean amount."""
+    baskets = order_rows.filter(
+        _completed() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    ).groupBy("order_date", "customer_id").agg(
+        F.count(F.lit(1)).alias("__items"),
+        F.sum("total_amount").alias("__amount"),
+    )
+    return baskets.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.avg(F.col("__items").cast("double")).alias("mean_items"),
+        F.max("__items").alias("max_items"),
+        F.avg(F.col("__amount").cast("double")).alias("mean_amount"),
+    )
