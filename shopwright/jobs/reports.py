@@ -208,3 +208,14 @@ def basket_size_daily(spark: SparkSession, folder: str) -> DataFrame:
 def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Session length and depth by start day and first device, crawlers excluded."""
     return clicks.session_duration_profile(_lake(spark, folder).stg_clickstream)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue to date and per active month of every ordering customer."""
+    return sales.customer_lifetime_value(_lake(spark, folder).order_rows)
+
+
+def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent sold prices against the catalog price, flagging stale catalog prices."""
+    lake = _lake(spark, folder)
+    return sales.catalog_price_drift(lake.stg_orders, lake.source.product_catalog)

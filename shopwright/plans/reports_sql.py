@@ -463,3 +463,23 @@ s AS (SELECT f.*, d.device_type, epoch(f.last_event) - epoch(f.first_event) AS s
 SELECT cast(first_event AS DATE) AS session_date, device_type, count(*)::BIGINT AS sessions,
        avg(secs::DOUBLE) AS mean_seconds, max(secs)::DOUBLE AS max_seconds, avg(events::DOUBLE) AS mean_events
 FROM s GROUP BY 1, 2""")
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(*ORDERS_CHAIN, select="""
+SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date, count(DISTINCT date_trunc('month', order_date))::BIGINT AS active_months,
+       coalesce(sum(total_amount) FILTER (WHERE status = 'COMPLETED'), 0)::DECIMAL(20,2) AS completed_revenue,
+       coalesce(sum(total_amount) FILTER (WHERE status = 'COMPLETED'), 0)::DOUBLE
+         / count(DISTINCT date_trunc('month', order_date)) AS revenue_per_active_month
+FROM stg_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id""")
+
+CATALOG_PRICE_DRIFT_SQL = with_ctes(*ORDERS_CHAIN, """
+sold AS (SELECT * FROM stg_orders WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND unit_price IS NOT NULL),
+recent AS (SELECT product_id, count(*)::BIGINT AS recent_orders, avg(unit_price::DOUBLE) AS recent_mean_price
+           FROM sold WHERE order_date > (SELECT max(order_date) FROM sold) - 30 GROUP BY product_id),
+cat AS (SELECT product_id, CASE WHEN count(*) = 1 THEN max(base_price) END AS catalog_price
+        FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id)""", select="""
+SELECT r.product_id, r.recent_orders, r.recent_mean_price, c.catalog_price,
+       r.recent_mean_price - c.catalog_price AS drift,
+       CASE WHEN c.catalog_price <> 0 THEN (r.recent_mean_price - c.catalog_price) / c.catalog_price END AS drift_ratio,
+       coalesce(abs(CASE WHEN c.catalog_price <> 0 THEN (r.recent_mean_price - c.catalog_price) / c.catalog_price END) > 0.1, false) AS stale_price
+FROM recent r LEFT JOIN cat c ON r.product_id = c.product_id""")

@@ -330,3 +330,57 @@ def basket_size_daily(order_rows: DataFrame) -> DataFrame:
         F.max("__items").alias("max_items"),
         F.avg(F.col("__amount").cast("double")).alias("mean_amount"),
     )
+
+
+def customer_lifetime_value(order_rows: DataFrame) -> DataFrame:
+    """Per customer: first order day and month, active months, completed revenue to
+    date and completed revenue per active month."""
+    dated = order_rows.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_customer = dated.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct(month_start("order_date")).alias("active_months"),
+        completed_sum("total_amount").alias("completed_revenue"),
+    )
+    return per_customer.select(
+        "customer_id",
+        month_start("first_order_date").alias("cohort_month"),
+        "first_order_date",
+        "last_order_date",
+        "active_months",
+        "completed_revenue",
+        (F.col("completed_revenue").cast("double") / F.col("active_months")).alias("revenue_per_active_month"),
+    )
+
+
+def catalog_price_drift(
+    stg_orders: DataFrame, product_catalog: DataFrame, recent_days: int = 30, tolerance: float = 0.1
+) -> DataFrame:
+    """Products sold in the last ``recent_days`` of order days whose mean sold unit
+    price differs from the single catalog price by more than ``tolerance``.
+
+    Products listed more than once, or without a price, have no catalog price and
+    are not flagged.
+    """
+    sold = stg_orders.filter(
+        F.col("product_id").isNotNull() & F.col("order_date").isNotNull() & F.col("unit_price").isNotNull()
+    )
+    last_day = sold.agg(F.max("order_date").alias("__last"))
+    recent = _one_row_key(sold).join(F.broadcast(_one_row_key(last_day)), "__one").filter(
+        F.col("order_date") > F.date_sub("__last", recent_days)
+    )
+    per_product = recent.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("recent_orders"),
+        F.avg(F.col("unit_price").cast("double")).alias("recent_mean_price"),
+    )
+    catalog = product_catalog.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("__rows"), F.first("base_price").alias("__price")
+    ).select("product_id", F.when(F.col("__rows") == 1, F.col("__price")).alias("catalog_price"))
+    joined = lookup_join(per_product, catalog, "product_id")
+    drift = F.col("recent_mean_price") - F.col("catalog_price")
+    ratio = F.when(F.col("catalog_price") != 0, drift / F.col("catalog_price"))
+    return joined.select(
+        "product_id", "recent_orders", "recent_mean_price", "catalog_price",
+        drift.alias("drift"), ratio.alias("drift_ratio"),
+        F.coalesce(F.abs(ratio) > F.lit(tolerance), F.lit(False)).alias("stale_price"),
+    )

@@ -45,6 +45,7 @@ def test_money_and_flag(spark):
 def test_trim_keeps_tabs_and_case_rules(spark):
     rows = [(" completed ",), ("COMPLETED\t",), (None,)]
     assert _one(spark, rows, "s string", C.normalize_upper("s")) == ["COMPLETED", "COMPLETED\t", None]
+    # A made-up address for the test.
     assert _one(spark, [(" A@Example.COM ",)], "s string", C.normalize_lower("s")) == ["a@example.com"]
 
 

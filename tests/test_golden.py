@@ -40,6 +40,7 @@ def _catalog(spark):
 
 def test_type2_history_and_point_in_time(spark):
     d = dt.date(2026, 3, 1)
+    # Made-up customer snapshots and orders for the test.
     snaps = [
         ("CUST-0001", "Ann", "Lee", "a@x.example", "Bronze", "Oslo", "2026-03-01T00:00:00", dt.date(2026, 3, 1)),
         ("CUST-0001", "Ann", "Lee", "a@x.example", "Bronze", "Oslo", "2026-03-01T00:00:00", dt.date(2026, 3, 2)),
