@@ -219,3 +219,8 @@ def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Recent sold prices against the catalog price, flagging stale catalog prices."""
     lake = _lake(spark, folder)
     return sales.catalog_price_drift(lake.stg_orders, lake.source.product_catalog)
+
+
+def search_terms_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches, searching sessions and converting sessions per day and search term."""
+    return clicks.search_terms_daily(_lake(spark, folder).stg_clickstream)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import url_path
+from shopwright.functions.columns import url_path, url_query_param
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.graph import bipartite_components
 from shopwright.operators.sessions import sessionize
@@ -13,6 +13,7 @@ from shopwright.operators.windows import trailing_distinct_counts
 
 PRODUCT_PREFIX = "/product/"
 CART_ADD_PATH = "/cart/add"
+SEARCH_PATH = "/search"
 
 
 def _is(page_type: str):
@@ -351,3 +352,27 @@ def session_duration_profile(stg_clickstream: DataFrame) -> DataFrame:
         F.max("__seconds").alias("max_seconds"),
         F.avg(F.col("events").cast("double")).alias("mean_events"),
     )
+
+
+def search_terms_daily(stg_clickstream: DataFrame) -> DataFrame:
+    """Per day and search term: searches, searching sessions, and how many of those
+    sessions reached checkout at any point.
+
+    A search is a row whose URL path is '/search' with a non-empty ``q`` parameter;
+    the term is the decoded parameter ('+' read as a space), trimmed and lower-cased.
+    Malformed escapes give no term.
+    """
+    raw = url_query_param("page_url", "q")
+    term = F.lower(F.trim(F.try_url_decode(F.regexp_replace(raw, r"\+", "%20"))))
+    searches = stg_clickstream.filter(
+        F.col("event_date").isNotNull() & (url_path("page_url") == F.lit(SEARCH_PATH))
+    ).select("event_date", "session_id", term.alias("term")).filter(
+        F.col("term").isNotNull() & (F.col("term") != "")
+    )
+    converted = _converted_sessions(stg_clickstream).filter("converted").select("session_id")
+    flagged = searches.join(converted.withColumn("__conv", F.lit(True)), "session_id", "left")
+    return flagged.groupBy("event_date", "term").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct(F.when(F.col("__conv"), F.col("session_id"))).alias("converted_sessions"),
+    )

@@ -483,3 +483,16 @@ SELECT r.product_id, r.recent_orders, r.recent_mean_price, c.catalog_price,
        CASE WHEN c.catalog_price <> 0 THEN (r.recent_mean_price - c.catalog_price) / c.catalog_price END AS drift_ratio,
        coalesce(abs(CASE WHEN c.catalog_price <> 0 THEN (r.recent_mean_price - c.catalog_price) / c.catalog_price END) > 0.1, false) AS stale_price
 FROM recent r LEFT JOIN cat c ON r.product_id = c.product_id""")
+
+SEARCH_TERMS_DAILY_SQL = with_ctes(*CLICK_CHAIN, """
+s AS (SELECT event_date, session_id,
+             lower(trim(url_decode(replace(regexp_extract_all('&' || substr(page_url, strpos(page_url, '?') + 1),
+                                                              '&q=([^&]*)', 1)[1], '+', '%20')), ' ')) AS term
+      FROM stg_clickstream
+      WHERE event_date IS NOT NULL AND split_part(page_url, '?', 1) = '/search' AND strpos(page_url, '?') > 0),
+conv AS (SELECT session_id FROM stg_clickstream WHERE session_id IS NOT NULL
+         GROUP BY session_id HAVING bool_or(page_type = 'conversion'))""", select="""
+SELECT event_date, term, count(*)::BIGINT AS searches, count(DISTINCT s.session_id)::BIGINT AS sessions,
+       count(DISTINCT CASE WHEN c.session_id IS NOT NULL THEN s.session_id END)::BIGINT AS converted_sessions
+FROM s LEFT JOIN conv c ON s.session_id = c.session_id
+WHERE term IS NOT NULL AND term <> '' GROUP BY 1, 2""")
