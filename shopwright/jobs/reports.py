@@ -224,3 +224,8 @@ def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 def search_terms_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Searches, searching sessions and converting sessions per day and search term."""
     return clicks.search_terms_daily(_lake(spark, folder).stg_clickstream)
+
+
+def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Carted and abandoned sessions per start day and first device."""
+    return clicks.cart_abandonment_daily(_lake(spark, folder).stg_clickstream)

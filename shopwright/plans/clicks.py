@@ -376,3 +376,35 @@ def search_terms_daily(stg_clickstream: DataFrame) -> DataFrame:
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct(F.when(F.col("__conv"), F.col("session_id"))).alias("converted_sessions"),
     )
+
+
+def cart_abandonment_daily(stg_clickstream: DataFrame) -> DataFrame:
+    """Per session start day and first device: sessions that reached the cart, those
+    that left without a conversion, the abandonment rate, and the distinct products
+    added to the cart in abandoned sessions."""
+    funnel = session_funnel(stg_clickstream).filter(
+        F.col("first_event").isNotNull() & (F.col("cart_events") > 0)
+    )
+    order = [F.col("event_timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_first(),
+             F.col("page_url").asc_nulls_first(), F.col("device_type").asc_nulls_first()]
+    device = first_events(stg_clickstream, 1, order).select("session_id", "device_type")
+    carted = funnel.join(device, "session_id").select(
+        "session_id", "device_type", F.to_date("first_event").alias("session_date"),
+        (F.col("conversion_events") == 0).alias("__abandoned"),
+    )
+    adds = product_interactions(stg_clickstream).filter(F.col("kind") == "add").select("session_id", "product_id")
+    abandoned_adds = carted.filter("__abandoned").join(adds, "session_id").groupBy(
+        "session_date", "device_type").agg(F.count_distinct("product_id").alias("added_products"))
+    counts = carted.groupBy("session_date", "device_type").agg(
+        F.count(F.lit(1)).alias("carted_sessions"),
+        F.count_if("__abandoned").alias("abandoned_sessions"),
+    )
+    keys = ["session_date", "device_type"]
+    cond = [counts[k].eqNullSafe(abandoned_adds[k]) for k in keys]
+    joined = counts.join(abandoned_adds, cond[0] & cond[1], "left").select(
+        *[counts[k] for k in keys], "carted_sessions", "abandoned_sessions",
+        F.coalesce(abandoned_adds["added_products"], F.lit(0)).alias("added_products"),
+    )
+    return joined.withColumn(
+        "abandonment_rate", F.col("abandoned_sessions").cast("double") / F.col("carted_sessions")
+    )

@@ -496,3 +496,23 @@ SELECT event_date, term, count(*)::BIGINT AS searches, count(DISTINCT s.session_
        count(DISTINCT CASE WHEN c.session_id IS NOT NULL THEN s.session_id END)::BIGINT AS converted_sessions
 FROM s LEFT JOIN conv c ON s.session_id = c.session_id
 WHERE term IS NOT NULL AND term <> '' GROUP BY 1, 2""")
+
+CART_ABANDONMENT_DAILY_SQL = with_ctes(*CLICK_CHAIN, SESSION_FUNNEL_CTE, _PRODUCT_TOUCHES, """
+firsts AS (SELECT session_id, device_type FROM (
+             SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp ASC NULLS LAST,
+                     event_id ASC NULLS FIRST, page_url ASC NULLS FIRST, device_type ASC NULLS FIRST) AS rn
+             FROM stg_clickstream WHERE session_id IS NOT NULL) WHERE rn = 1),
+carted AS (SELECT f.session_id, d.device_type, cast(f.first_event AS DATE) AS session_date,
+                  f.conversion_events = 0 AS abandoned
+           FROM session_funnel f JOIN firsts d USING (session_id)
+           WHERE f.first_event IS NOT NULL AND f.cart_events > 0),
+counts AS (SELECT session_date, device_type, count(*)::BIGINT AS carted_sessions,
+                  count(*) FILTER (WHERE abandoned)::BIGINT AS abandoned_sessions FROM carted GROUP BY 1, 2),
+added AS (SELECT c.session_date, c.device_type, count(DISTINCT t.product_id)::BIGINT AS added_products
+          FROM carted c JOIN touch t ON t.session_id = c.session_id AND t.kind = 'add'
+          WHERE c.abandoned GROUP BY 1, 2)""", select="""
+SELECT c.session_date, c.device_type, c.carted_sessions, c.abandoned_sessions,
+       coalesce(a.added_products, 0)::BIGINT AS added_products,
+       c.abandoned_sessions / c.carted_sessions AS abandonment_rate
+FROM counts c LEFT JOIN added a
+  ON c.session_date IS NOT DISTINCT FROM a.session_date AND c.device_type IS NOT DISTINCT FROM a.device_type""")
