@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.config import fresh_folder, join_path
-from shopwright.llm import bpe, chat, exact_dedup, token_files, url_filter
+from shopwright.llm import bpe, chat, exact_dedup, language, mixing, token_files, url_filter
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -27,6 +27,28 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def fit_on_two_thirds(documents: DataFrame) -> language.LanguageModel:
+    """Learn languages from the documents that are not held out."""
+    return language.fit_languages(documents, ~held_out())
+
+
+def held_out() -> Column:
+    """Whether a document is kept apart for testing, a third of them by a hash of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, and its spans of other languages."""
+    documents = read_table(spark, folder, "documents")
+    found = language.identify_languages(documents, fit_on_two_thirds(documents))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document stands when all sources are mixed to their target weights."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat the text of another one, and which copy stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
