@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.config import fresh_folder, join_path
-from shopwright.llm import bpe, chat, exact_dedup, language, mixing, token_files, url_filter
+from shopwright.llm import bpe, chat, exact_dedup, language, licenses, mixing, near_dedup
+from shopwright.llm import token_files, url_filter, vector_search
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -77,6 +78,22 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_digests(spark, path)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license text or notice in the documents, with its place and completeness."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and which one stays."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL may enter a text corpus, and the rule that decided."""
     model = url_filter.fit_url_classifier(url_filter.labelled_sites(spark))

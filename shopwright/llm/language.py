@@ -9,7 +9,6 @@ mixed languages thus falls into spans, and its language is the one with most let
 from __future__ import annotations
 
 import unicodedata
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,9 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwright.llm.words import mix
+
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
+TABLE_CELLS = 1 << 20  # words that go through the algorithm at a time
 RULED_OUT = -30.0  # score of a language that is not written in a word's script
 #: First and last code point of the letters of each script told apart; others count as one.
 SCRIPTS = {
@@ -48,113 +50,123 @@ def script_of(letter: str) -> int:
     return len(SCRIPTS)
 
 
-def word_features(word: str) -> tuple[list[int], int, int]:
-    """Hashed n-grams of a word's letters, its script, and its number of letters."""
-    letters = "".join(filter(str.isalpha, unicodedata.normalize("NFC", word).lower()))
-    if not letters:
-        return [], 0, 0
-    framed = f"^{letters}$"
-    grams = {framed[i : i + n] for n in (2, 3, 4) for i in range(len(framed) - n + 1)}
-    if len(framed) <= 12:
-        grams.add(framed)
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams], script_of(letters[0]), len(letters)
+def spell(word: str) -> str:
+    """The letters of a word, in lower case."""
+    if not word.isascii():
+        word = unicodedata.normalize("NFC", word)
+    word = word.strip(",.!?").lower()
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
+
+
+def hashed_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of 2 to 4 characters of framed words: the word's number and a hash bucket."""
+    codes = np.frombuffer("".join([f"^{w}$" for w in words]).encode("utf-32-le", "replace"), "<u4")
+    word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    owners, buckets, run = [], [], codes.astype(np.uint64)
+    for size in (2, 3, 4):
+        run = run[: len(codes) - size + 1] * np.uint64(0x100000001B3) + codes[size - 1 :]
+        inside = word[: len(run)] == word[size - 1 :]
+        owners.append(word[: len(run)][inside])
+        buckets.append((mix(run[inside] + np.uint64(size)) % np.uint64(BUCKETS)).astype(np.int64))
+    return np.concatenate(owners), np.concatenate(buckets)
 
 
 class LanguageModel:
     """What each language's n-grams and scripts looked like in the labelled texts."""
 
-    def __init__(self, languages: list[str], grams: np.ndarray, scripts: np.ndarray):
+    def __init__(self, languages: list[str], scores: np.ndarray, barred: np.ndarray):
+        """``scores`` by n-gram bucket and ``barred`` by script, for each language."""
+        self.languages, self.scores, self.barred = languages, scores, barred
+        self._forget()
+
+    @classmethod
+    def from_counts(cls, languages: list[str], grams: np.ndarray, scripts: np.ndarray) -> LanguageModel:
         """``grams`` and ``scripts`` count by (bucket or script, language)."""
-        self.languages = languages
         smooth = grams + 0.5
-        self.scores = np.log(smooth / smooth.sum(0)).astype(np.float32)
         written = scripts / np.maximum(scripts.sum(0), 1) >= 0.01
         written[~written.any(1)] = True  # a script that no language uses rules none out
-        self.barred = np.where(written, 0, RULED_OUT).astype(np.float32)
-        self._kept: dict[str, int] = {}
-        self._words = np.zeros((1 << 16, len(languages)), np.float32)
-        self._letters = np.zeros(1 << 16, np.int32)
+        scores = np.log(smooth / smooth.sum(0)).astype(np.float32)
+        return cls(languages, scores, np.where(written, 0, RULED_OUT).astype(np.float32))
 
     def __reduce__(self):
-        return _restored, (self.languages, self.scores, self.barred)
-
-    def _word(self, word: str) -> int:
-        """The row of a word's scores."""
-        grams, script, letters = word_features(word)
-        row = self._kept[word] = len(self._kept)
-        if row == len(self._words):
-            self._words = np.concatenate([self._words, np.zeros_like(self._words)])
-            self._letters = np.concatenate([self._letters, np.zeros_like(self._letters)])
-        self._letters[row] = letters
-        if letters:
-            scores = self.scores[grams].mean(0) * min(len(grams), 8) / 2 + self.barred[script]
-            self._words[row] = scores - scores.max()
-        else:
-            self._words[row] = 0
-        return row
+        return LanguageModel, (self.languages, self.scores, self.barred)
+
+    def _forget(self) -> None:
+        # Row 0 stands for no word, and favours no language.
+        self._kept: dict[str, int] = {}
+        self._words = np.zeros((1, len(self.languages)), np.float32)
+        self._letters = np.zeros(1, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Score words not met before."""
+        spelled = [spell(w) for w in words]
+        lengths = np.array([len(w) for w in spelled], np.int32)
+        owner, bucket = hashed_grams(spelled)
+        count = np.bincount(owner, minlength=len(words))
+        sums = [np.bincount(owner, column[bucket], len(words)) for column in self.scores.T]
+        # Long words count for more, up to a point, since their n-grams overlap.
+        scores = np.stack(sums, 1) * (np.minimum(count, 8) / 2 / count)[:, None]
+        scores += self.barred[[script_of(w[0]) if w else 0 for w in spelled]]
+        scores -= scores.max(1, keepdims=True)
+        scores[lengths == 0] = 0
+        self._kept.update(zip(words, range(len(self._words), len(self._words) + len(words)), strict=True))
+        self._words = np.concatenate([self._words, scores.astype(np.float32)])
+        self._letters = np.concatenate([self._letters, lengths])
 
     def _rows(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, the row of every word in the table of scores."""
-        if len(self._kept) > 400_000:  # bounds the memory; words are scored afresh
-            self._kept.clear()
-        kept, score, found = self._kept, self._word, []
-        for text in texts:
-            words = (text or "").split()
-            try:
-                found.append(np.fromiter(map(kept.__getitem__, words), np.int32, len(words)))
-            except KeyError:
-                rows = [kept[w] if w in kept else score(w) for w in words]
-                found.append(np.array(rows, np.int32))
-        return found
+        if len(self._kept) > 600_000:  # bounds the memory; words are scored afresh
+            self._forget()
+        split = [(text or "").split() for text in texts]
+        new = list({w for words in split for w in words if w not in self._kept})
+        if new:
+            self._learn(new)
+        return [np.fromiter(map(self._kept.__getitem__, words), np.int32, len(words)) for words in split]
 
     def label(
         self, texts: list[str | None], penalty: float = SWITCH_PENALTY
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, the number of the language and of the letters of every word."""
-        rows = self._rows(texts)
-        labels: list[np.ndarray] = [np.zeros(0, np.int16)] * len(texts)
+        rows: list[np.ndarray] = []
+        for start in range(0, len(texts), 1024):
+            rows += [(self._words[r], self._letters[r]) for r in self._rows(texts[start : start + 1024])]
+        labels: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
         # Texts of similar length go through the algorithm side by side.
         by_length: dict[int, list[int]] = {}
-        for i, r in enumerate(rows):
-            if len(r):
-                by_length.setdefault(len(r).bit_length(), []).append(i)
-        for own in by_length.values():
-            for start in range(0, len(own), 512):
-                some = own[start : start + 512]
-                for i, found in zip(some, self._viterbi([rows[i] for i in some], penalty), strict=True):
+        for i, (scores, _) in enumerate(rows):
+            if len(scores):
+                by_length.setdefault(len(scores).bit_length(), []).append(i)
+        for bits, own in by_length.items():
+            together = max(1, TABLE_CELLS >> bits)
+            for start in range(0, len(own), together):
+                some = own[start : start + together]
+                for i, found in zip(some, _viterbi([rows[i][0] for i in some], penalty), strict=True):
                     labels[i] = found
-        return [(found, self._letters[r]) for found, r in zip(labels, rows, strict=True)]
-
-    def _viterbi(self, rows: list[np.ndarray], penalty: float) -> list[np.ndarray]:
-        lengths = np.array([len(r) for r in rows])
-        steps, each = lengths.max(), np.arange(len(rows))
-        table = np.zeros((steps, len(rows)), np.int32)
-        for i, r in enumerate(rows):
-            table[: len(r), i] = r
-        live = np.arange(steps)[:, None] < lengths
-        best = np.zeros((len(rows), len(self.languages)), np.float32)
-        switched = np.empty((steps, *best.shape), bool)
-        leader = np.empty((steps, len(rows)), np.int16)
-        for t in range(steps):
-            leader[t] = lead = best.argmax(1)
-            change = (best[each, lead] - penalty)[:, None]
-            switched[t] = best < change
-            # After its end a text neither gains nor changes.
-            best = np.where(live[t][:, None], np.maximum(best, change) + self._words[table[t]], best)
-            best -= best.max(1, keepdims=True)
-        switched &= live[:, :, None]
-        path = np.empty((steps, len(rows)), np.int16)
-        now = best.argmax(1)
-        for t in range(steps - 1, -1, -1):
-            path[t] = now
-            now = np.where(switched[t, each, now], leader[t], now)
-        return [path[: len(r), i] for i, r in enumerate(rows)]
-
-
-def _restored(languages: list[str], scores: np.ndarray, barred: np.ndarray) -> LanguageModel:
-    model = LanguageModel(languages, np.ones((1, len(languages))), np.ones((1, len(languages))))
-    model.scores, model.barred = scores, barred
-    return model
+        return [(found, letters) for found, (_, letters) in zip(labels, rows, strict=True)]
+
+
+def _viterbi(texts: list[np.ndarray], penalty: float) -> list[np.ndarray]:
+    """The best sequence of languages for the word scores of each text."""
+    lengths = np.array([len(t) for t in texts])
+    steps, each = lengths.max(), np.arange(len(texts))
+    scores = np.zeros((steps, len(texts), texts[0].shape[1]), np.float32)
+    for i, text in enumerate(texts):
+        scores[: len(text), i] = text
+    # How far each language lies behind the best one, before each word.
+    behind = np.zeros((steps + 1, *scores.shape[1:]), np.float32)
+    for t in range(steps):
+        now = np.maximum(behind[t], -penalty)
+        now += scores[t]
+        np.subtract(now, now.max(1, keepdims=True), out=behind[t + 1])
+    leader = behind.argmax(2)
+    switched = behind < -penalty
+    path = np.empty((steps, len(texts)), np.int64)
+    now = leader[steps]
+    for t in range(steps - 1, -1, -1):
+        path[t] = now
+        # Where a text has ended, its best language stays the best.
+        now = np.where(switched[t, each, now], leader[t], now)
+    return [path[: len(text), i] for i, text in enumerate(texts)]
 
 
 def fit_languages(
@@ -185,14 +197,14 @@ def fit_languages(
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang").text:
-                grams, scripts = np.zeros(BUCKETS, np.int64), np.zeros(len(_NAMES), np.int64)
-                for word, n in Counter(w for text in texts for w in text.split()).items():
-                    found, script, letters = word_features(word)
-                    np.add.at(grams, found, n)
-                    scripts[script] += n * (letters > 0)
+                counts = Counter(w for text in texts for w in map(spell, text.split()) if w)
+                words, n = list(counts), np.array(list(counts.values()))
+                owner, bucket = hashed_grams(words)
+                grams = np.bincount(bucket, n[owner], BUCKETS)
+                scripts = np.bincount([script_of(w[0]) for w in words], n, len(_NAMES))
                 both = np.concatenate([grams, scripts])
                 at = np.flatnonzero(both)
-                yield pd.DataFrame({"lang": lang, "at": at, "n": both[at]})
+                yield pd.DataFrame({"lang": lang, "at": at, "n": both[at].astype(np.int64)})
 
     counts = (
         sample.select("lang", "text").mapInPandas(count, "lang string, at long, n long")
@@ -201,7 +213,7 @@ def fit_languages(
     languages = sorted(counts["lang"].unique())
     table = np.zeros((BUCKETS + len(_NAMES), len(languages)))
     table[counts["at"], np.searchsorted(languages, counts["lang"])] = counts["n"]
-    return LanguageModel(languages, table[:BUCKETS], table[BUCKETS:])
+    return LanguageModel.from_counts(languages, table[:BUCKETS], table[BUCKETS:])
 
 
 def identify_languages(
@@ -221,8 +233,8 @@ def identify_languages(
         known = shared.value
         names = known.languages
         for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch.iloc[start : start + 2048]
+            for start in range(0, len(batch), 8192):
+                part = batch.iloc[start : start + 8192]
                 texts = [t if isinstance(t, str) else None for t in part["text"]]
                 out = []
                 for found, letters in known.label(texts) if names else [((), np.zeros(0))] * len(texts):
