@@ -162,13 +162,13 @@ def near_duplicates(
     members = candidates.join(sizes, "centre").select("centre", groups.alias("part"), "id")
     both = members.union(members.select("centre", "part", F.col("centre").alias("id")).distinct())
     links = (
-        both.join(texts, "id")
+        both.join(texts.hint("merge"), "id")  # texts go one way, however few the links are
         .repartition("centre", "part")
         .sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"))
         .select("centre", "id", "text")
         .mapInArrow(_verify(threshold), "id long, centre long")
     )
-    links = links.union(links.select("centre", "centre"))
+    links = links.union(candidates.select("centre", "centre").distinct())
     classes = bipartite_components(links, "id", "centre").select(
         F.col("id").alias("speaker"), F.col("component_id")
     )
