@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwright.llm.chunks import ChunkCache, split_chunks
+from shopwright.llm.chunks import ChunkCache
 
 END = "</w>"
 _END_MARK = "\0"  # one character standing for END inside the automaton
@@ -205,7 +205,7 @@ def encode_and_decode(
         for batch in batches:
             for start in range(0, batch.num_rows, 512):  # bounds what one step holds
                 part = batch.slice(start, 512)
-                packed = [cache.encode(split_chunks(t)) for t in part.column(1).to_pylist()]
+                packed = cache.encode(part.column(1).to_pylist())
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"))

@@ -21,25 +21,24 @@ def split_chunks(text: str | None) -> list[str]:
 
 
 class ChunkCache:
-    """Remembers the ids of chunks, as bytes; unseen chunks are encoded together.
+    """Remembers the ids of chunks, as bytes; all unseen chunks of some texts are encoded together.
 
-    Holds ``limit`` chunks at most and then starts afresh, so its memory is bounded
-    while its answers never change. Long chunks are not kept.
+    Holds about ``limit`` chunks and then starts afresh, so its memory is bounded while its
+    answers never change. Long chunks are not kept.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], limit: int = 600_000):
         self._encode_all, self._limit, self._seen = encode_all, limit, {}
 
-    def encode(self, chunks: list[str]) -> bytes:
-        """Ids of all chunks, one after the other, as little-endian 32-bit integers."""
-        try:
-            return b"".join(map(self._seen.__getitem__, chunks))
-        except KeyError:
-            pass
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
         if len(self._seen) > self._limit:
             self._seen = {}
-        seen = self._seen
-        new = list({chunk for chunk in chunks if chunk not in seen})
-        found = dict(zip(new, self._encode_all(new), strict=True))
-        seen.update((c, ids) for c, ids in found.items() if len(c) <= 64)
-        return b"".join([seen[c] if c in seen else found[c] for c in chunks])
+        seen, split = self._seen, [split_chunks(text) for text in texts]
+        new = list(set().union(*split).difference(seen))
+        seen.update(zip(new, self._encode_all(new), strict=True))
+        coded = [b"".join(map(seen.__getitem__, chunks)) for chunks in split]
+        for chunk in new:
+            if len(chunk) > 64:
+                del seen[chunk]
+        return coded

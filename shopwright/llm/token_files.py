@@ -12,6 +12,7 @@ task's pages only when it has ended, so a lost executor leaves no half-written p
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopwright.llm.chunks import ChunkCache, split_chunks
+from shopwright.llm.chunks import ChunkCache
 
 BLOCK = 1024
 PAGE_DOCUMENTS = 256
@@ -103,6 +104,8 @@ _CACHES: dict[str, ChunkCache] = {}  # one for each vocabulary, in each worker
 
 def _cache(definition: str) -> ChunkCache:
     if definition not in _CACHES:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -134,7 +137,7 @@ def write_token_files(
         for batch in batches:
             for first in range(0, batch.num_rows, PAGE_DOCUMENTS):
                 rows = batch.slice(first, PAGE_DOCUMENTS)
-                coded = [cache.encode(split_chunks(t)) + end for t in rows.column(1).to_pylist()]
+                coded = [ids + end for ids in cache.encode(rows.column(1).to_pylist())]
                 ids = np.frombuffer(b"".join(coded), "<u4")
                 row = {
                     "part": part, "page": page, "start": start,
