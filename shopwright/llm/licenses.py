@@ -125,11 +125,11 @@ class LicenseIndex:
         found = []
         for number, at in starts.items():
             template = self._words[number].tolist()
-            at = np.unique(at)
-            for group in np.split(at, np.flatnonzero(np.diff(at) > BAND) + 1):
-                first = max(0, int(group[0]) - BAND)
-                band = (int(group[-1]) - int(group[0])) // 2 + BAND
-                part = words[first : int(group[-1]) + len(template) + BAND].tolist()
+            at, slack = np.unique(at), min(BAND, len(template) // 2)  # short notices may stand close
+            for group in np.split(at, np.flatnonzero(np.diff(at) > slack) + 1):
+                first = max(0, int(group[0]) - slack)
+                band = (int(group[-1]) - int(group[0])) // 2 + slack
+                part = words[first : int(group[-1]) + len(template) + slack].tolist()
                 count, start, end = align(template, part, band)
                 if count >= least * len(template):
                     found.append((number, count / len(template), first + start, first + end))
