@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
+_ZONE_AT_END = r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 # Surrogate key of the "unknown customer" member: MD5 of the text UNKNOWN.
 UNKNOWN_MEMBER_TEXT = "UNKNOWN"
@@ -51,8 +52,11 @@ def parse_timestamp(c: Column | str) -> Column:
     UTC (see ``config.prepare_session``).
     """
     text = _c(c)
+    # The cast reads a zone only after seconds, so a missing time or second is filled in.
+    timed = F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})" + _ZONE_AT_END, "$1T00:00:00$2")
+    full = F.regexp_replace(timed, r"([T ][0-9]{2}:[0-9]{2})" + _ZONE_AT_END, "$1:00$2")
     return F.when(
-        text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(text)
+        text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(full)
     ).cast("timestamp_ntz")
 
 

@@ -1,4 +1,4 @@
-"""Join operators: a size-checked lookup join and the point-in-time join."""
+"""Join operators: a lookup join and the point-in-time join."""
 
 from __future__ import annotations
 
@@ -6,32 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows.
-
-    Counts at most ``rows + 1`` rows, so the check stays cheap on a large table.
-    """
-    return df.limit(rows + 1).count() <= rows
-
-
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    broadcast_row_limit: int | None = None,
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:
-    """Join facts to a lookup table, broadcasting the lookup only when it is small.
-
-    By default the decision is Spark's: the planner broadcasts a side whose
-    estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-    execution re-plans with measured sizes, so a lookup that grows beyond the
-    threshold falls back to a shuffle join with skew splitting. With
-    ``broadcast_row_limit`` the lookup's row count is checked first (a job that
-    reads at most that many rows) and the broadcast is forced only below it.
+    """Join facts to a lookup table, which Spark broadcasts only while it is small.
+
+    The planner broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans with measured
+    sizes, so a lookup that outgrows it falls back to a shuffle join with skew splitting.
     """
-    if broadcast_row_limit is not None and has_at_most(lookup, broadcast_row_limit):
-        lookup = F.broadcast(lookup)
     return facts.join(lookup, on=on, how=how)
 
 
@@ -43,19 +26,23 @@ def point_in_time_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     how: str = "left",
+    salts: int = 8,
 ) -> DataFrame:
     """Attach to each fact the version of its key in force at ``ts``.
 
     A version matches when ``valid_from <= ts < valid_to``; a fact on a boundary
     takes the newer version, and NULL times match nothing. Versions must not
     overlap, so no fact is duplicated. Planned as an equi-join on ``key`` with a
-    range condition, never a nested loop; the versions of one key are bounded by
-    the number of snapshots, and adaptive execution splits a skewed key's facts.
+    range condition, never a nested loop. The facts of one key go to ``salts`` tasks
+    and its few versions to each of them, so no single task gets all facts of a hot key.
     """
-    v = versions.withColumnRenamed(key, "__pit_key")
+    v = versions.withColumnRenamed(key, "__pit_key").withColumn(
+        "__pit_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    )
     cond: Column = (
         (F.col(key) == F.col("__pit_key"))
+        & (F.pmod(F.xxhash64(ts), F.lit(salts)).cast("int") == F.col("__pit_salt"))
         & (F.col(valid_from) <= F.col(ts))
         & (F.col(ts) < F.col(valid_to))
     )
-    return facts.join(v, cond, how).drop("__pit_key")
+    return facts.join(v, cond, how).drop("__pit_key", "__pit_salt")

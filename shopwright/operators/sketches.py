@@ -41,21 +41,24 @@ def approx_quantiles(c: Column | str, quantiles: Sequence[float], accuracy: int
 
 
 def _misra_gries_partition(keys: list[str], item: str, k: int):
+    """Count a partition batch by batch, never holding more than ``k`` counters per group between."""
+
+    def trim(group: pd.DataFrame) -> pd.DataFrame:
+        if len(group) <= k:
+            return group
+        largest = group.nlargest(k + 1, "n")
+        # Items at 0 stay: they are still the best known where all are about as frequent.
+        return largest.iloc[:k].assign(n=largest["n"].iloc[:k] - largest["n"].iloc[k])
+
     def reduce(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        counts = pdf.groupby(keys + [item], dropna=False, sort=False).size().rename("n").reset_index()
-        out = []
-        for _, group in counts.groupby(keys, dropna=False, sort=False):
-            if len(group) > k:
-                group = group.nlargest(k + 1, "n")
-                floor = int(group["n"].iloc[-1])
-                group = group.iloc[:k].assign(n=lambda g: g["n"] - floor)
-                group = group[group["n"] > 0]
-            out.append(group)
-        yield pd.concat(out, ignore_index=True)
+        counters = None
+        for batch in batches:
+            rows = pd.concat([counters, batch.assign(n=1)], ignore_index=True)
+            counts = rows.groupby(keys + [item], dropna=False, sort=False)["n"].sum().reset_index()
+            groups = [trim(g) for _, g in counts.groupby(keys, dropna=False, sort=False)]
+            counters = pd.concat(groups, ignore_index=True) if groups else None
+        if counters is not None:
+            yield counters
 
     return reduce
 

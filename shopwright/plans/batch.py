@@ -147,27 +147,31 @@ def cleanse_drops(drops: Drops, ingested_at: str) -> dict[str, DataFrame]:
     }
 
 
-def load_drops(drops: Drops, root: str, ingested_at: str | None = None) -> dict[str, DataFrame]:
+def load_drops(
+    drops: Drops, root: str, ingested_at: str | None = None, days: list[dt.date] | None = None
+) -> dict[str, DataFrame]:
     """Cleanse the given drops and replace their rows in every silver table.
 
+    ``days`` are the landing days being loaded, by default those with any row; name them
+    to have a day emptied whose corrected drop has no rows at all.
+
     Also writes the rejected raw order rows to the quarantine. Returns the silver
     rows written, read back from storage.
     """
     ingested_at = ingested_at or run_instant()
     spark = drops.orders.sparkSession
     cleansed = cleanse_drops(drops, ingested_at)
+    loaded = spark.createDataFrame([(d,) for d in days or drops.landing_days()], "batch_date date")
     for name, df in cleansed.items():
-        files.write_partitioned(df, files.silver_path(root, name), SILVER_PARTITIONS[name])
-    files.write_partitioned(
+        files.replace_drops(df, files.silver_path(root, name), SILVER_PARTITIONS[name], loaded)
+    files.replace_drops(
         silver.rejected_orders(drops.orders),
         files.quarantine_path(root, "rejected_orders"),
         ["batch_date"],
+        loaded,
     )
-    days = drops.orders.select("batch_date").union(drops.customers.select("batch_date")).union(
-        drops.clickstream.select("batch_date")
-    ).distinct()
     return {
-        name: read_silver(spark, root, name).join(F.broadcast(days), "batch_date", "left_semi")
+        name: read_silver(spark, root, name).join(F.broadcast(loaded), "batch_date", "left_semi")
         .select(*SILVER_COLUMNS[name])
         for name in cleansed
     }
@@ -236,7 +240,7 @@ def run_daily_batch(
     checks ran and the marts were written.
     """
     prepare_session(spark)
-    written = load_drops(drops.only([landing_date]), root, ingested_at)
+    written = load_drops(drops.only([landing_date]), root, ingested_at, [landing_date])
     if export:
         warehouse.export_silver(written, warehouse_url)
     views = publish_staging(spark, root)

@@ -18,6 +18,7 @@ replaces exactly that drop and a stopped write leaves nothing visible.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Overwriting replaces only the partitions that the written rows belong to.
+REPLACE_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+
 LANDING_FORMATS = {"orders": "csv", "customers": "csv", "clickstream": "json", "products": "csv"}
 
 DAY_PARTS = ["year", "month", "day"]
@@ -60,10 +64,6 @@ def mart_path(root: str, model: str) -> str:
     return join_path(root, "marts", model)
 
 
-def _dynamic(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def with_day_parts(df: DataFrame, date_col: str = "batch_date") -> DataFrame:
     """Add zero-padded year, month and day text columns of a date."""
     d = F.col(date_col)
@@ -87,14 +87,12 @@ def land_dataset(df: DataFrame, root: str, dataset: str) -> None:
     path and is not written into the files. Rows are balanced per day: a small
     day becomes one file, a very large day is split over several tasks.
     """
-    spark = df.sparkSession
     path = raw_path(root, dataset)
     if dataset == "products":
         df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
         return
-    _dynamic(spark)
     dated = with_day_parts(df).drop("batch_date").hint("rebalance", *DAY_PARTS)
-    writer = dated.write.mode("overwrite").partitionBy(*DAY_PARTS)
+    writer = dated.write.mode("overwrite").options(**REPLACE_PARTITIONS).partitionBy(*DAY_PARTS)
     if LANDING_FORMATS[dataset] == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
@@ -128,9 +126,32 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Iterable[str]) -
     well-sized files instead of one file per task.
     """
     cols = list(partition_cols)
-    _dynamic(df.sparkSession)
     balanced = df.hint("rebalance", *cols)
-    balanced.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    balanced.write.mode("overwrite").options(**REPLACE_PARTITIONS).partitionBy(*cols).parquet(path)
+
+
+def _files_of(spark: SparkSession, path: str, schema: T.StructType, drops: DataFrame) -> set[tuple[str, str]]:
+    """(folder, file) of every stored file that holds rows of the given drops."""
+    stored = spark.read.schema(schema).parquet(path).select("batch_date", F.col("_metadata.file_path"))
+    rows = stored.join(F.broadcast(drops), "batch_date", "left_semi").select("file_path").distinct()
+    return {tuple(r.file_path.rsplit("/", 1)) for r in rows.collect()}
+
+
+def replace_drops(df: DataFrame, path: str, partition_cols: Iterable[str], drops: DataFrame) -> None:
+    """Replace all stored rows of whole drops, also in partitions that ``df`` no longer fills.
+
+    ``drops`` lists the landing days (``batch_date``) that ``df`` holds in full. New rows
+    are written first; a partition whose files have outlived that is then emptied. A
+    stopped run is put right by running it again.
+    """
+    spark = df.sparkSession
+    before = _files_of(spark, path, df.schema, drops) if table_exists(spark, path) else set()
+    write_partitioned(df, path, partition_cols)
+    if before:
+        stale = {folder for folder, _ in before & _files_of(spark, path, df.schema, drops)}
+        nothing = spark.createDataFrame([], df.drop(*partition_cols).schema)
+        for folder in sorted(stale):
+            nothing.write.mode("overwrite").parquet(unquote(folder))
 
 
 def write_table(df: DataFrame, path: str) -> None:
