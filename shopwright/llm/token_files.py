@@ -99,22 +99,51 @@ def unpack_blocks(
     return blocks.ravel()[:size].astype("<u4")
 
 
-_CACHES: dict[str, ChunkCache] = {}  # one for each vocabulary, in each worker
+class ChunkEncoder:
+    """Encodes texts without white space by the ``tokenizers`` library.
 
+    Plain words, with or without a comma or stop, are most of them. They are encoded as one
+    long text and told apart by the tokens that end a word.
+    """
 
-def _cache(definition: str) -> ChunkCache:
-    if definition not in _CACHES:
+    def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _each(self, texts: list[str]) -> dict[str, bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return {t: np.array(e.ids, "<u4").tobytes() for t, e in zip(texts, found, strict=True)}
+
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        packed = ids.tobytes()
+        return {w: packed[s:e] for w, s, e in zip(words, [0, *ends], ends, strict=False)}
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        split = [c.rstrip(",.") for c in chunks]
+        plain = [w.isascii() and w.isalpha() for w in split]
+        words = self._words(list({w.lower() for w, p in zip(split, plain, strict=True) if p}))
+        rest = {c[len(w) :] if p else c for c, w, p in zip(chunks, split, plain, strict=True)}
+        others = self._each([r for r in rest if r]) | {"": b""}
+        return [
+            words[w.lower()] + others[c[len(w) :]] if p else others[c]
+            for c, w, p in zip(chunks, split, plain, strict=True)
+        ]
 
-        def encode(chunks: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-        _CACHES[definition] = ChunkCache(encode)
+_CACHES: dict[str, ChunkCache] = {}  # one for each vocabulary, in each worker
+
+
+def _cache(definition: str) -> ChunkCache:
+    if definition not in _CACHES:
+        _CACHES[definition] = ChunkCache(ChunkEncoder(definition))
     return _CACHES[definition]
 
 
@@ -124,8 +153,8 @@ def write_token_files(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, in ascending ``id_col`` order.
 
-    ``vocabulary`` is the text of a ``tokenizers`` file that never joins text across white
-    space. A null or empty text is written as its end id alone; rows are never dropped,
+    ``vocabulary`` is the text of a ``tokenizers`` file whose tokens mark word ends by ``</w>``
+    and whose split pattern keeps letters apart from other characters. A null or empty text is written as its end id alone; rows are never dropped,
     repeated ids included. An empty table gives a table without pages.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
