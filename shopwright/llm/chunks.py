@@ -27,7 +27,7 @@ class ChunkCache:
     answers never change. Long chunks are not kept.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], limit: int = 600_000):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], limit: int = 1_200_000):
         self._encode_all, self._limit, self._seen = encode_all, limit, {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
