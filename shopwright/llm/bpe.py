@@ -185,7 +185,7 @@ _CODERS: dict[str, tuple[WordBpe, ChunkCache]] = {}  # one for each vocabulary,
 def _coder(definition: str) -> tuple[WordBpe, ChunkCache]:
     if definition not in _CODERS:
         bpe = WordBpe(definition)
-        _CODERS[definition] = bpe, ChunkCache(lambda chunks: [bpe.encode_chunk(c) for c in chunks])
+        _CODERS[definition] = bpe, ChunkCache(lambda chunks, _: [bpe.encode_chunk(c) for c in chunks])
     return _CODERS[definition]
 
 

@@ -23,12 +23,14 @@ def split_chunks(text: str | None) -> list[str]:
 class ChunkCache:
     """Remembers the ids of chunks, as bytes; all unseen chunks of some texts are encoded together.
 
+    ``encode_all`` gets the unseen chunks, and the ids of all that are remembered.
     Holds about ``limit`` chunks and then starts afresh, so its memory is bounded while its
     answers never change. Long chunks are not kept.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], limit: int = 1_200_000):
-        self._encode_all, self._limit, self._seen = encode_all, limit, {}
+    def __init__(self, encode_all: Callable[[list[str], dict[str, bytes]], list[bytes]], limit: int = 1_200_000):
+        self._encode_all, self._limit = encode_all, limit
+        self._seen: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
@@ -36,7 +38,7 @@ class ChunkCache:
             self._seen = {}
         seen, split = self._seen, [split_chunks(text) for text in texts]
         new = list(set().union(*split).difference(seen))
-        seen.update(zip(new, self._encode_all(new), strict=True))
+        seen.update(zip(new, self._encode_all(new, seen), strict=True))
         coded = [b"".join(map(seen.__getitem__, chunks)) for chunks in split]
         for chunk in new:
             if len(chunk) > 64:

@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -102,8 +103,8 @@ def unpack_blocks(
 class ChunkEncoder:
     """Encodes texts without white space by the ``tokenizers`` library.
 
-    Plain words, with or without a comma or stop, are most of them. They are encoded as one
-    long text and told apart by the tokens that end a word.
+    Most are a word of letters, with or without punctuation behind it. All new words are
+    encoded as one long text and told apart by the tokens that end a word.
     """
 
     def __init__(self, definition: str):
@@ -121,21 +122,28 @@ class ChunkEncoder:
         return {t: np.array(e.ids, "<u4").tobytes() for t, e in zip(texts, found, strict=True)}
 
     def _words(self, words: list[str]) -> dict[str, bytes]:
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        found = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # the library divides some word, as it may with rare letters
+            return self._each(words)
         packed = ids.tobytes()
         return {w: packed[s:e] for w, s, e in zip(words, [0, *ends], ends, strict=False)}
 
-    def __call__(self, chunks: list[str]) -> list[bytes]:
-        split = [c.rstrip(",.") for c in chunks]
-        plain = [w.isascii() and w.isalpha() for w in split]
-        words = self._words(list({w.lower() for w, p in zip(split, plain, strict=True) if p}))
-        rest = {c[len(w) :] if p else c for c, w, p in zip(chunks, split, plain, strict=True)}
-        others = self._each([r for r in rest if r]) | {"": b""}
-        return [
-            words[w.lower()] + others[c[len(w) :]] if p else others[c]
-            for c, w, p in zip(chunks, split, plain, strict=True)
-        ]
+    def __call__(self, chunks: list[str], known: dict[str, bytes]) -> list[bytes]:
+        """The ids of each chunk; ``known`` has those of chunks met before."""
+        parts = []
+        for chunk in chunks:
+            word = chunk.rstrip(punctuation)
+            lower = word.lower()
+            if lower.isalpha():  # a capital I with a dot gets an accent that is no letter
+                parts.append((lower if word.isascii() else word, chunk[len(word) :]))
+            else:
+                parts.append(("", chunk))
+        words = {w: known.get(w) for w, _ in parts}
+        words |= self._words([w for w, ids in words.items() if w and ids is None]) | {"": b""}
+        rest = self._each(list({r for _, r in parts if r})) | {"": b""}
+        return [words[w] + rest[r] for w, r in parts]
 
 
 _CACHES: dict[str, ChunkCache] = {}  # one for each vocabulary, in each worker
@@ -154,8 +162,8 @@ def write_token_files(
     """Write the ids of every text, each followed by ``end_id``, in ascending ``id_col`` order.
 
     ``vocabulary`` is the text of a ``tokenizers`` file whose tokens mark word ends by ``</w>``
-    and whose split pattern keeps letters apart from other characters. A null or empty text is written as its end id alone; rows are never dropped,
-    repeated ids included. An empty table gives a table without pages.
+    and whose split pattern keeps letters apart from other characters. A null or empty text
+    is written as its end id alone; rows are never dropped, repeated ids included. An empty table gives a table without pages.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([end_id], "<u4").tobytes()

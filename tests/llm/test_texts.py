@@ -14,7 +14,7 @@ from shopwright.llm import bpe, exact_dedup, language, licenses, mixing, near_de
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
-ODD = [None, "", " ", "a", "a", "It's É́x 12½ <|endoftext|>Abc\x1f中文😀", "ΣΑΣ İß ﬁ x", "word " * 5000, "x" * 9000]
+ODD = [None, "", " ", "a", "a", "It's É́x 12½ <|endoftext|>Abc\x1f中文😀", "ΣΑΣ İß ﬁ x", "ıİ! aİ- Word&&& ΑΣ, word&.", "word " * 5000, "x" * 9000]
 
 
 @needs_vocabulary
