@@ -202,7 +202,7 @@ def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_size_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Completed basket counts and sizes per order day."""
-    return sales.basket_size_daily(_lake(spark, folder).order_rows)
+    return sales.basket_size_daily(_lake(spark, folder).latest_orders)
 
 
 def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,7 @@ def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue to date and per active month of every ordering customer."""
-    return sales.customer_lifetime_value(_lake(spark, folder).order_rows)
+    return sales.customer_lifetime_value(_lake(spark, folder).latest_orders)
 
 
 def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,9 +223,9 @@ def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_terms_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Searches, searching sessions and converting sessions per day and search term."""
-    return clicks.search_terms_daily(_lake(spark, folder).stg_clickstream)
+    return clicks.search_terms_daily(_lake(spark, folder).clicks_with_whole_urls)
 
 
 def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Carted and abandoned sessions per start day and first device."""
-    return clicks.cart_abandonment_daily(_lake(spark, folder).stg_clickstream)
+    return clicks.cart_abandonment_daily(_lake(spark, folder).clicks_with_whole_urls)

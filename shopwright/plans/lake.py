@@ -79,6 +79,15 @@ class RetailLake:
     def stg_clickstream(self) -> DataFrame:
         return staging.stg_clickstream(self.silver_clickstream)
 
+    @cached_property
+    def latest_orders(self) -> DataFrame:
+        """One staged row for each order, however often it was delivered."""
+        return staging.latest_orders(self.silver_orders)
+
+    @cached_property
+    def clicks_with_whole_urls(self) -> DataFrame:
+        return staging.stg_clickstream(self.silver_clickstream, whole_urls=True)
+
     # marts
     @cached_property
     def dim_customers(self) -> DataFrame:

@@ -11,13 +11,22 @@ from shopwright.plans.models_sql import (
     FACT_CHAIN,
     FCT_DAILY_METRICS_CTE,
     ORDERS_CHAIN,
+    SILVER_CLICKSTREAM_CTE,
     SILVER_CUSTOMERS_CTE,
     SILVER_ORDERS_CTE,
+    STG_CLICKSTREAM_CTE,
     STG_CUSTOMERS_CTE,
+    STG_ORDERS_CTE,
     parse_ts_sql,
     with_ctes,
 )
 
+# One row for each order: that of the last drop delivering it.
+LATEST_ORDERS_CHAIN = [SILVER_ORDERS_CTE, """
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC NULLS LAST) AS latest_rn
+                          FROM silver_orders) WHERE latest_rn = 1)""",
+    STG_ORDERS_CTE.replace("FROM silver_orders", "FROM latest")]
+WHOLE_URL_CHAIN = [SILVER_CLICKSTREAM_CTE, STG_CLICKSTREAM_CTE.replace("substr(url, 1, 255)", "url")]
 CUSTOMER_CHAIN = [SILVER_CUSTOMERS_CTE, STG_CUSTOMERS_CTE, DIM_CUSTOMERS_CTE]
 MART_CHAIN = FACT_CHAIN + [FCT_DAILY_METRICS_CTE]
 
@@ -442,7 +451,7 @@ SELECT o.order_id, o.customer_id, o.order_timestamp, c.event_id AS touch_event_i
        c.referral_source, c.oid IS NOT NULL AS attributed
 FROM o LEFT JOIN c ON o.oid = c.oid AND c.rn = 1""")
 
-BASKET_SIZE_DAILY_SQL = with_ctes(*ORDERS_CHAIN, """
+BASKET_SIZE_DAILY_SQL = with_ctes(*LATEST_ORDERS_CHAIN, """
 b AS (SELECT order_date, customer_id, count(*) AS items, sum(total_amount) AS amount FROM stg_orders
       WHERE status = 'COMPLETED' AND customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)""", select="""
 SELECT order_date, count(*)::BIGINT AS baskets, avg(items::DOUBLE) AS mean_items, max(items)::BIGINT AS max_items,
@@ -464,7 +473,7 @@ SELECT cast(first_event AS DATE) AS session_date, device_type, count(*)::BIGINT
        avg(secs::DOUBLE) AS mean_seconds, max(secs)::DOUBLE AS max_seconds, avg(events::DOUBLE) AS mean_events
 FROM s GROUP BY 1, 2""")
 
-CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(*ORDERS_CHAIN, select="""
+CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(*LATEST_ORDERS_CHAIN, select="""
 SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month, min(order_date) AS first_order_date,
        max(order_date) AS last_order_date, count(DISTINCT date_trunc('month', order_date))::BIGINT AS active_months,
        coalesce(sum(total_amount) FILTER (WHERE status = 'COMPLETED'), 0)::DECIMAL(20,2) AS completed_revenue,
@@ -484,7 +493,7 @@ SELECT r.product_id, r.recent_orders, r.recent_mean_price, c.catalog_price,
        coalesce(abs(CASE WHEN c.catalog_price <> 0 THEN (r.recent_mean_price - c.catalog_price) / c.catalog_price END) > 0.1, false) AS stale_price
 FROM recent r LEFT JOIN cat c ON r.product_id = c.product_id""")
 
-SEARCH_TERMS_DAILY_SQL = with_ctes(*CLICK_CHAIN, """
+SEARCH_TERMS_DAILY_SQL = with_ctes(*WHOLE_URL_CHAIN, """
 s AS (SELECT event_date, session_id,
              lower(trim(url_decode(replace(regexp_extract_all('&' || substr(page_url, strpos(page_url, '?') + 1),
                                                               '&q=([^&]*)', 1)[1], '+', '%20')), ' ')) AS term
@@ -497,7 +506,7 @@ SELECT event_date, term, count(*)::BIGINT AS searches, count(DISTINCT s.session_
 FROM s LEFT JOIN conv c ON s.session_id = c.session_id
 WHERE term IS NOT NULL AND term <> '' GROUP BY 1, 2""")
 
-CART_ABANDONMENT_DAILY_SQL = with_ctes(*CLICK_CHAIN, SESSION_FUNNEL_CTE, _PRODUCT_TOUCHES, """
+CART_ABANDONMENT_DAILY_SQL = with_ctes(*WHOLE_URL_CHAIN, SESSION_FUNNEL_CTE, _PRODUCT_TOUCHES, """
 firsts AS (SELECT session_id, device_type FROM (
              SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY event_timestamp ASC NULLS LAST,
                      event_id ASC NULLS FIRST, page_url ASC NULLS FIRST, device_type ASC NULLS FIRST) AS rn

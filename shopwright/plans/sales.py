@@ -315,10 +315,10 @@ def revenue_at_order_time(enriched_fact: DataFrame, attribute: str) -> DataFrame
     )
 
 
-def basket_size_daily(order_rows: DataFrame) -> DataFrame:
+def basket_size_daily(latest_orders: DataFrame) -> DataFrame:
     """Per order day: completed baskets (one customer's orders of the day), their
     mean and largest item count and their mean amount."""
-    baskets = order_rows.filter(
+    baskets = latest_orders.filter(
         _completed() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     ).groupBy("order_date", "customer_id").agg(
         F.count(F.lit(1)).alias("__items"),
@@ -332,10 +332,10 @@ def basket_size_daily(order_rows: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_value(order_rows: DataFrame) -> DataFrame:
+def customer_lifetime_value(latest_orders: DataFrame) -> DataFrame:
     """Per customer: first order day and month, active months, completed revenue to
     date and completed revenue per active month."""
-    dated = order_rows.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    dated = latest_orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_customer = dated.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),

@@ -12,6 +12,7 @@ from shopwright.functions.columns import (
     normalize_upper,
     trim_spaces,
 )
+from shopwright.operators.dedup import keep_first
 
 
 def stg_orders(silver_orders: DataFrame) -> DataFrame:
@@ -32,6 +33,11 @@ def stg_orders(silver_orders: DataFrame) -> DataFrame:
     )
 
 
+def latest_orders(silver_orders: DataFrame) -> DataFrame:
+    """Staged orders with one row for each order: that of the last drop delivering it."""
+    return stg_orders(keep_first(silver_orders, ["order_id"], [("batch_date", "desc_nulls_last")]))
+
+
 def stg_customers(silver_customers: DataFrame) -> DataFrame:
     """Snapshots with trimmed names and places, lower-cased email, renamed tier."""
     return silver_customers.filter(F.col("customer_id").isNotNull()).select(
@@ -45,13 +51,17 @@ def stg_customers(silver_customers: DataFrame) -> DataFrame:
     )
 
 
-def stg_clickstream(silver_clickstream: DataFrame) -> DataFrame:
-    """Events with bounded, renamed columns; anonymous visitors kept."""
+def stg_clickstream(silver_clickstream: DataFrame, whole_urls: bool = False) -> DataFrame:
+    """Events with bounded, renamed columns; anonymous visitors kept.
+
+    ``whole_urls`` leaves ``page_url`` uncut, for reports that read its parameters.
+    """
+    url = F.col("url") if whole_urls else bounded_string("url", 255)
     return silver_clickstream.filter(F.col("event_id").isNotNull()).select(
         bounded_string("event_id", 64).alias("event_id"),
         bounded_string("session_id", 64).alias("session_id"),
         bounded_string("customer_id", 64).alias("customer_id"),
-        bounded_string("url", 255).alias("page_url"),
+        url.alias("page_url"),
         bounded_string("device", 50).alias("device_type"),
         bounded_string("referral_source", 50).alias("referral_source"),
         bounded_string("page_type", 50).alias("page_type"),
