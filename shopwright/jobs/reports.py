@@ -229,3 +229,15 @@ def search_terms_daily(spark: SparkSession, folder: str) -> DataFrame:
 def cart_abandonment_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Carted and abandoned sessions per start day and first device."""
     return clicks.cart_abandonment_daily(_lake(spark, folder).clicks_with_whole_urls)
+
+
+def referral_revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly completed revenue by the referral source of each order's last touch."""
+    lake = _lake(spark, folder)
+    return clicks.referral_revenue_attribution(lake.order_states, lake.stg_clickstream)
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days customers let pass between purchases in a category."""
+    lake = _lake(spark, folder)
+    return sales.repeat_purchase_interval(lake.order_states, lake.source.product_catalog)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import url_path, url_query_param
+from shopwright.functions.columns import (
+    bounded_string,
+    cast_money,
+    money_sum,
+    month_start,
+    url_path,
+    url_query_param,
+)
 from shopwright.operators.dedup import keep_first
 from shopwright.operators.graph import bipartite_components
 from shopwright.operators.sessions import sessionize
@@ -408,3 +415,26 @@ def cart_abandonment_daily(stg_clickstream: DataFrame) -> DataFrame:
     return joined.withColumn(
         "abandonment_rate", F.col("abandoned_sessions").cast("double") / F.col("carted_sessions")
     )
+
+
+def referral_revenue_attribution(order_states: DataFrame, stg_clickstream: DataFrame) -> DataFrame:
+    """Completed orders and revenue per month and referral source of the last touch.
+
+    Every completed order counts once; those without a touch in the day before them
+    form rows of their own.
+    """
+    orders = order_states.filter(F.col("status") == "COMPLETED").select(
+        "order_id", bounded_string("customer_id", 64).alias("customer_id"), "order_timestamp",
+        "order_date", cast_money("total_amount").alias("amount"),
+    )
+    touches = last_touch_attribution(orders, stg_clickstream).select(
+        "order_id", "attributed", "referral_source"
+    )
+    return orders.join(touches, "order_id", "left").groupBy(
+        month_start("order_date").alias("order_month"),
+        F.coalesce("attributed", F.lit(False)).alias("attributed"),
+        "referral_source",
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(money_sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )

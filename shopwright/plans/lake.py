@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.config import run_instant
-from shopwright.plans import marts, silver, staging
+from shopwright.plans import incremental, marts, silver, staging
 from shopwright.sources.tables import RawSource
 
 
@@ -84,6 +84,11 @@ class RetailLake:
         """One staged row for each order, however often it was delivered."""
         return staging.latest_orders(self.silver_orders)
 
+    @cached_property
+    def order_states(self) -> DataFrame:
+        """Each order's latest state, without the catalog's columns."""
+        return incremental.latest_per_order(incremental.cleanse_order_drops(self.source.raw_orders))
+
     @cached_property
     def clicks_with_whole_urls(self) -> DataFrame:
         return staging.stg_clickstream(self.silver_clickstream, whole_urls=True)

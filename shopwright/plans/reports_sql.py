@@ -17,6 +17,7 @@ from shopwright.plans.models_sql import (
     STG_CLICKSTREAM_CTE,
     STG_CUSTOMERS_CTE,
     STG_ORDERS_CTE,
+    money_sql,
     parse_ts_sql,
     with_ctes,
 )
@@ -525,3 +526,40 @@ SELECT c.session_date, c.device_type, c.carted_sessions, c.abandoned_sessions,
        c.abandoned_sessions / c.carted_sessions AS abandonment_rate
 FROM counts c LEFT JOIN added a
   ON c.session_date IS NOT DISTINCT FROM a.session_date AND c.device_type IS NOT DISTINCT FROM a.device_type""")
+
+
+_ORDER_STATES_CTE = """
+order_states AS (
+  SELECT order_id, customer_id, product_id, total_amount, order_timestamp,
+         cast(order_timestamp AS DATE) AS order_date, upper(trim(status, ' ')) AS status
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) AS state_rn FROM cleansed_orders)
+  WHERE state_rn = 1)"""
+
+REFERRAL_REVENUE_ATTRIBUTION_SQL = with_ctes(SILVER_ORDERS_CTE, *CLICK_CHAIN, _ORDER_STATES_CTE, f"""
+o AS (SELECT order_id, substr(customer_id, 1, 64) AS customer_id, order_timestamp, order_date,
+             {money_sql('total_amount')} AS amount
+      FROM order_states WHERE status = 'COMPLETED'),
+c AS (SELECT o.order_id, s.referral_source,
+             row_number() OVER (PARTITION BY o.order_id ORDER BY s.event_timestamp DESC, s.event_id DESC,
+                                s.page_url DESC NULLS LAST, s.referral_source DESC NULLS LAST) AS rn
+      FROM o JOIN stg_clickstream s ON s.customer_id = o.customer_id
+       AND s.event_timestamp BETWEEN o.order_timestamp - INTERVAL 24 HOUR AND o.order_timestamp)""", select="""
+SELECT date_trunc('month', o.order_date)::DATE AS order_month, c.order_id IS NOT NULL AS attributed, c.referral_source,
+       count(*)::BIGINT AS orders, coalesce(sum(o.amount), 0)::DECIMAL(20,2) AS revenue
+FROM o LEFT JOIN c ON o.order_id = c.order_id AND c.rn = 1 GROUP BY 1, 2, 3""")
+
+REPEAT_PURCHASE_INTERVAL_SQL = with_ctes(SILVER_ORDERS_CTE, _ORDER_STATES_CTE, """
+purchases AS (SELECT DISTINCT p.category AS product_category, o.customer_id, o.order_date
+              FROM order_states o LEFT JOIN product_catalog p ON o.product_id = p.product_id
+              WHERE o.status = 'COMPLETED' AND o.customer_id IS NOT NULL AND o.order_date IS NOT NULL),
+gaps AS (SELECT product_category, customer_id,
+                lead(order_date) OVER (PARTITION BY product_category, customer_id ORDER BY order_date) - order_date AS days
+         FROM purchases),
+counts AS (SELECT product_category, days::INTEGER AS days_between, count(*)::BIGINT AS intervals,
+                  count(DISTINCT customer_id)::BIGINT AS customers
+           FROM gaps WHERE days IS NOT NULL GROUP BY 1, 2)""", select="""
+SELECT a.product_category, a.days_between, a.intervals, a.customers,
+       (SELECT sum(b.intervals) FROM counts b WHERE b.product_category IS NOT DISTINCT FROM a.product_category
+           AND b.days_between <= a.days_between)::DOUBLE
+       / (SELECT sum(b.intervals) FROM counts b WHERE b.product_category IS NOT DISTINCT FROM a.product_category) AS cumulative_share
+FROM counts a""")

@@ -384,3 +384,34 @@ def catalog_price_drift(
         drift.alias("drift"), ratio.alias("drift_ratio"),
         F.coalesce(F.abs(ratio) > F.lit(tolerance), F.lit(False)).alias("stale_price"),
     )
+
+
+def repeat_purchase_interval(order_states: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Days between a customer's consecutive purchases in a category, as a distribution.
+
+    A purchase is a day with completed orders in the category. A product listed under
+    several categories counts in each; one that is not listed counts under NULL.
+    """
+    orders = order_states.filter(
+        _completed() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    ).select("customer_id", "product_id", "order_date")
+    categories = product_catalog.filter(F.col("product_id").isNotNull()).select(
+        "product_id", F.col("category").alias("product_category")
+    ).distinct()
+    purchases = lookup_join(orders, categories, "product_id").select(
+        "product_category", "customer_id", "order_date"
+    ).distinct()
+    following = F.lead("order_date").over(
+        Window.partitionBy("product_category", "customer_id").orderBy("order_date")
+    )
+    counts = (
+        purchases.withColumn("days_between", F.date_diff(following, "order_date"))
+        .filter(F.col("days_between").isNotNull())
+        .groupBy("product_category", "days_between")
+        .agg(F.count(F.lit(1)).alias("intervals"), F.count_distinct("customer_id").alias("customers"))
+    )
+    category = Window.partitionBy("product_category")
+    upto = F.sum("intervals").over(category.orderBy("days_between"))
+    return counts.withColumn(
+        "cumulative_share", upto.cast("double") / F.sum("intervals").over(category)
+    )

@@ -40,7 +40,8 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, odd_duck, job, fn, sql)
     assert_same(fn(spark, odd_dir), odd_duck, sql, exclude=("ingested_at",))
 
 
-@pytest.mark.parametrize("job", ["fct_daily_metrics", "fact_orders", "quality_report", "sessionize_by_inactivity"])
+@pytest.mark.parametrize("job", ["fct_daily_metrics", "fact_orders", "quality_report", "sessionize_by_inactivity",
+                                 "referral_revenue_attribution", "repeat_purchase_interval"])
 def test_matches_reference_on_small_tables(spark, small_dir, job):
     fn, sql = {p[0]: (p[1], p[2]) for p in PAIRS}[job]
     assert_same(fn(spark, small_dir), duck(small_dir), sql, exclude=("ingested_at",))
