@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -377,9 +378,6 @@ def _violations(spark: SparkSession, folder: str, check_name: str) -> DataFrame:
             if name == "unique":
                 v = quality.unique_violations(df, column).select(
                     F.col(column).cast("string").alias("value"), "n_records")
-            elif name == "not_null":
-                v = quality.not_null_violations(df, column).agg(F.count(F.lit(1)).alias("n_records")).select(
-                    F.lit(None).cast("string").alias("value"), "n_records")
             elif name == "accepted_values":
                 v = quality.accepted_values_violations(df, column, checks.accepted_values[column]).select(
                     F.col(column).cast("string").alias("value"), "n_records")
@@ -400,8 +398,20 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """NULL counts of the eighteen declared not-null columns."""
-    return _violations(spark, folder, "not_null")
+    """NULL counts of the eighteen declared not-null columns, one pass for each model."""
+    models = checked_models(_lake(spark, folder))
+    parts = []
+    for checks in DECLARED_CHECKS:
+        counts = F.array(*[
+            F.struct(
+                F.lit(checks.model).alias("model"), F.lit(column).alias("column_name"),
+                F.lit(None).cast("string").alias("value"),
+                F.count_if(F.col(column).isNull()).alias("n_records"),
+            )
+            for column in checks.not_null
+        ])
+        parts.append(models[checks.model].agg(counts.alias("counts")).select(F.inline("counts")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
