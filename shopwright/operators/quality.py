@@ -44,10 +44,6 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def not_null_violations(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNull())
-
-
 def accepted_values_violations(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Each non-NULL value outside ``values``, with ``n_records``; NULL passes."""
     return (
