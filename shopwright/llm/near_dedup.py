@@ -6,14 +6,17 @@ the shingle that came first. Shingles stop as soon as their next arrival is too
 every register. Two texts agree in a register with the probability Jaccard similarity of
 their weighted sets.
 
-Bands of registers bring similar texts into shared buckets. Within a bucket, texts are
-compared with its most central members instead of with each other, on their true shingles,
-and the links that hold are joined to classes.
+Bands of registers bring similar texts into shared buckets. Within a bucket, texts are first
+compared with its most central members, on their true shingles, and the links that hold are
+joined to classes. Most buckets then hold one class and are done. In the others, every two
+members of different classes are compared by their registers, and those that agree often
+enough by their shingles, so no link between members of a bucket is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 CENTRES = 3
 MEMBERS_PER_GROUP = 500
+MEMBERS_PER_BLOCK = 4096
 
 _WORDS = HashedWords()  # in each worker
 
@@ -90,10 +94,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in range(ROWS):
                 keys = mix(keys + found[:, :, row])
             digests = [xxhash.xxh3_128_digest(w[w != 0].tobytes()) if len(s) else None for w, s in zip(words, sets, strict=True)]
+            marks = [registers.tobytes() for registers in found.reshape(len(sets), -1).astype(np.uint8)]
             ends = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
             bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(digests, pa.binary()), bands], ["id", "digest", "bands"]
+                [part.column(0), pa.array(digests, pa.binary()), bands, pa.array(marks, pa.binary())],
+                ["id", "digest", "bands", "marks"],
             )
 
 
@@ -117,6 +123,71 @@ def _verify(threshold: float):
     return verify
 
 
+def _linked(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The (id, centre) pairs whose texts are similar, and each centre with itself."""
+    # A centre of many is copied to several groups, each with a share of its members.
+    sizes = candidates.groupBy("centre").agg(F.count(F.lit(1)).alias("members"))
+    groups = F.expr(f"pmod(xxhash64(id), 1 + members div {MEMBERS_PER_GROUP})")
+    members = candidates.join(sizes, "centre").select("centre", groups.alias("part"), "id")
+    both = members.union(members.select("centre", "part", F.col("centre").alias("id")).distinct())
+    links = (
+        both.join(texts.hint("merge"), "id")  # texts go one way, however few the links are
+        .repartition("centre", "part")
+        .sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"))
+        .select("centre", "id", "text")
+        .mapInArrow(_verify(threshold), "id long, centre long")
+    )
+    return links.union(candidates.select("centre", "centre").distinct())
+
+
+def _agreeing(threshold: float):
+    """Pairs of an asking and a listed row of different classes that agree in most registers."""
+    # Three standard deviations below the share that texts at the threshold agree in.
+    least = BANDS * ROWS * threshold - 3 * sqrt(BANDS * ROWS * threshold * (1 - threshold))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, classes, asks = (group[n].to_numpy() for n in ("id", "class_id", "asks"))
+        marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        asks = asks.astype(bool)
+        ids_listed, classes_listed, marks_listed = ids[~asks], classes[~asks], marks[~asks]
+        found = [np.zeros((2, 0), np.int64)]
+        for own, of, registers in zip(ids[asks], classes[asks], marks[asks], strict=True):
+            near = (marks_listed == registers).sum(1) >= least
+            others = ids_listed[near & (classes_listed != of)]
+            found.append(np.stack([np.maximum(others, own), np.minimum(others, own)]))
+        return pa.table(dict(zip(("id", "centre"), np.concatenate(found, 1), strict=True)))
+
+    return compare
+
+
+def _across_classes(buckets: DataFrame, classes: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (id, centre) that share a bucket but no class, and are likely to be similar."""
+    members = buckets.join(classes, "id")
+    # All but the largest class of a bucket ask all its members, in blocks of bounded size.
+    largest = (
+        members.groupBy("key", "n", "class_id").agg(F.count(F.lit(1)).alias("m"))
+        .groupBy("key", "n").agg(F.max(F.struct("m", "class_id")).alias("largest"))
+        .filter("largest.m < n")
+        .select(
+            "key", F.col("largest.class_id").alias("main"),
+            F.expr(f"(n - largest.m) div {MEMBERS_PER_BLOCK}").alias("last_i"),
+            F.expr(f"n div {MEMBERS_PER_BLOCK}").alias("last_j"),
+        )
+    )
+    mixed = members.drop("n").join(largest, "key").join(marks, "id")
+
+    def rows(asks: int, i: str, j: str) -> DataFrame:
+        chosen = mixed.filter("class_id != main") if asks else mixed
+        return chosen.withColumn("i", F.expr(i)).withColumn("j", F.expr(j)).select(
+            "key", "i", "j", "id", "class_id", "marks", F.lit(asks).alias("asks")
+        )
+
+    asking = rows(1, "pmod(xxhash64(id), last_i + 1)", "explode(sequence(0L, last_j))")
+    listed = rows(0, "explode(sequence(0L, last_i))", "pmod(xxhash64(id), last_j + 1)")
+    pairs = asking.union(listed).groupBy("key", "i", "j").applyInArrow(_agreeing(threshold), "id long, centre long")
+    return pairs.distinct()
+
+
 def near_duplicates(
     documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -131,11 +202,12 @@ def near_duplicates(
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     path = fresh_folder(spark, "text-signatures")
-    texts.mapInArrow(_sketch, "id long, digest binary, bands array<long>").write.parquet(path)
+    texts.mapInArrow(_sketch, "id long, digest binary, bands array<long>, marks binary").write.parquet(path)
     sketches = spark.read.parquet(path)
     # Texts of the same words have one speaker, so large groups of copies cost one row.
     speakers = sketches.filter("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("speaker"), F.min_by("bands", "id").alias("bands")
+        F.min("id").alias("speaker"), F.min_by("bands", "id").alias("bands"),
+        F.min_by("marks", "id").alias("marks"),
     )
     keys = speakers.select(F.col("speaker").alias("id"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -156,21 +228,21 @@ def near_duplicates(
         .select("id", "centre").distinct().write.parquet(path)
     )
     candidates = spark.read.parquet(path)
-    # A centre of many is copied to several groups, each with a share of its members.
-    sizes = candidates.groupBy("centre").agg(F.count(F.lit(1)).alias("members"))
-    groups = F.expr(f"pmod(xxhash64(id), 1 + members div {MEMBERS_PER_GROUP})")
-    members = candidates.join(sizes, "centre").select("centre", groups.alias("part"), "id")
-    both = members.union(members.select("centre", "part", F.col("centre").alias("id")).distinct())
-    links = (
-        both.join(texts.hint("merge"), "id")  # texts go one way, however few the links are
-        .repartition("centre", "part")
-        .sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"))
-        .select("centre", "id", "text")
-        .mapInArrow(_verify(threshold), "id long, centre long")
-    )
-    links = links.union(candidates.select("centre", "centre").distinct())
-    classes = bipartite_components(links, "id", "centre").select(
-        F.col("id").alias("speaker"), F.col("component_id")
+    own_class = F.coalesce("component_id", "id").alias("class_id")
+    first = bipartite_components(_linked(candidates, texts, threshold), "id", "centre")
+    classes = speakers.select(F.col("speaker").alias("id")).join(first, "id", "left").select("id", own_class)
+    marks = speakers.select(F.col("speaker").alias("id"), "marks")
+    path = fresh_folder(spark, "links-across-classes")
+    compared = candidates.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre"))
+    _across_classes(buckets, classes, marks, threshold).join(compared, ["id", "centre"], "left_anti").write.parquet(path)
+    late = _linked(spark.read.parquet(path), texts, threshold)
+    # Links found late join whole classes.
+    of_centre = classes.select(F.col("id").alias("centre"), F.col("class_id").alias("other"))
+    joined = late.join(classes, "id").join(of_centre, "centre").select("class_id", "other")
+    joined = joined.union(joined.select("other", "other"))
+    joined = bipartite_components(joined, "class_id", "other")
+    classes = classes.join(joined, "class_id", "left").select(
+        F.col("id").alias("speaker"), F.coalesce("component_id", "class_id").alias("component_id")
     )
     classed = speakers.select("digest", "speaker").join(classes, "speaker", "left").select(
         "digest", F.coalesce("component_id", "speaker").alias("class_id")

@@ -89,6 +89,21 @@ def test_near_duplicates_equal_brute_force(texts):
     assert [found[i] for i in range(len(rows))] == label
 
 
+def test_near_duplicates_follow_links_that_bypass_the_centres(texts, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CENTRES", 0)
+    monkeypatch.setattr(near_dedup, "MEMBERS_PER_BLOCK", 3)
+    random.seed(3)
+    words = [str(random.randrange(10**6)) for _ in range(400)]
+    rows = []
+    for chain in range(30):  # each text changes another part of the one before it
+        drifting = [f"{chain}x{w}" for w in words]
+        for step in range(12):
+            drifting[step * 30 : step * 30 + 22] = [f"{chain}y{step}y{i}" for i in range(22)]
+            rows.append(" ".join(drifting))
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(texts(rows)).collect()}
+    assert found == {i: i - i % 12 for i in range(len(rows))}
+
+
 def test_registers_agree_as_often_as_the_similarity_says():
     a = np.repeat(np.arange(1, 101, dtype=np.uint64), np.tile([1, 3], 50))
     b = np.repeat(np.arange(21, 131, dtype=np.uint64), 2)
