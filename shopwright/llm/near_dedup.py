@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 CENTRES = 3
 MEMBERS_PER_GROUP = 500
-MEMBERS_PER_BLOCK = 4096
+MEMBERS_PER_BLOCK = 512
 
 _WORDS = HashedWords()  # in each worker
 
@@ -140,28 +140,44 @@ def _linked(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFr
     return links.union(candidates.select("centre", "centre").distinct())
 
 
-def _agreeing(threshold: float):
-    """Pairs of an asking and a listed row of different classes that agree in most registers."""
+def _joining(threshold: float):
+    """Links between classes among the rows of a block, none between classes already joined there."""
     # Three standard deviations below the share that texts at the threshold agree in.
     least = BANDS * ROWS * threshold - 3 * sqrt(BANDS * ROWS * threshold * (1 - threshold))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, classes, asks = (group[n].to_numpy() for n in ("id", "class_id", "asks"))
-        marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        asks = asks.astype(bool)
-        ids_listed, classes_listed, marks_listed = ids[~asks], classes[~asks], marks[~asks]
-        found = [np.zeros((2, 0), np.int64)]
-        for own, of, registers in zip(ids[asks], classes[asks], marks[asks], strict=True):
-            near = (marks_listed == registers).sum(1) >= least
-            others = ids_listed[near & (classes_listed != of)]
-            found.append(np.stack([np.maximum(others, own), np.minimum(others, own)]))
-        return pa.table(dict(zip(("id", "centre"), np.concatenate(found, 1), strict=True)))
+        classes, asks, listed = (group[n].to_numpy() for n in ("class_id", "asks", "listed"))
+        marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(len(classes), -1)
+        texts, sets = group["text"], {}
+        joined, links = classes.copy(), []
+
+        def shingles_of(row: int) -> np.ndarray:
+            if row not in sets:
+                sets[row] = shingles(_WORDS.of(texts[row].as_py()), SHINGLE_WORDS)
+            return sets[row]
+
+        for own in np.flatnonzero(asks).tolist():
+            agree = (marks == marks[own]).sum(1)
+            near = (agree >= least) & (listed == 1) & (joined != joined[own])
+            if listed[own]:  # rows before this one that both ask and are listed have met it
+                near[:own] &= asks[:own] == 0
+            near = np.flatnonzero(near)
+            for other in near[np.argsort(-agree[near], kind="stable")].tolist():
+                if joined[other] != joined[own] and (
+                    probability_jaccard(shingles_of(own), shingles_of(other)) >= threshold
+                ):
+                    links.append((classes[own], classes[other]))
+                    joined[joined == joined[other]] = joined[own]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"class_id": found[:, 0], "other": found[:, 1]})
 
     return compare
 
 
-def _across_classes(buckets: DataFrame, classes: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (id, centre) that share a bucket but no class, and are likely to be similar."""
+def _across_classes(
+    buckets: DataFrame, classes: DataFrame, marks: DataFrame, texts: DataFrame, threshold: float
+) -> DataFrame:
+    """Pairs (class_id, other) of classes with similar texts in a shared bucket."""
     members = buckets.join(classes, "id")
     # All but the largest class of a bucket ask all its members, in blocks of bounded size.
     largest = (
@@ -174,18 +190,21 @@ def _across_classes(buckets: DataFrame, classes: DataFrame, marks: DataFrame, th
             F.expr(f"n div {MEMBERS_PER_BLOCK}").alias("last_j"),
         )
     )
-    mixed = members.drop("n").join(largest, "key").join(marks, "id")
-
-    def rows(asks: int, i: str, j: str) -> DataFrame:
-        chosen = mixed.filter("class_id != main") if asks else mixed
-        return chosen.withColumn("i", F.expr(i)).withColumn("j", F.expr(j)).select(
-            "key", "i", "j", "id", "class_id", "marks", F.lit(asks).alias("asks")
-        )
-
-    asking = rows(1, "pmod(xxhash64(id), last_i + 1)", "explode(sequence(0L, last_j))")
-    listed = rows(0, "explode(sequence(0L, last_i))", "pmod(xxhash64(id), last_j + 1)")
-    pairs = asking.union(listed).groupBy("key", "i", "j").applyInArrow(_agreeing(threshold), "id long, centre long")
-    return pairs.distinct()
+    blocks = F.expr("""explode(concat(
+        transform(sequence(0L, last_i), x ->
+            struct(x as i, own_j as j, int(class_id != main and x = own_i) as asks, 1 as listed)),
+        transform(filter(sequence(0L, last_j), x -> class_id != main and x != own_j), x ->
+            struct(own_i as i, x as j, 1 as asks, 0 as listed))))""")
+    return (
+        members.drop("n").join(largest, "key")
+        .withColumn("own_i", F.expr("pmod(xxhash64(id), last_i + 1)"))
+        .withColumn("own_j", F.expr("pmod(xxhash64(id), last_j + 1)"))
+        .join(marks, "id").join(texts, "id")
+        .select("key", "class_id", "marks", "text", blocks.alias("block"))
+        .select("key", "block.*", "class_id", "marks", "text")
+        .groupBy("key", "i", "j").applyInArrow(_joining(threshold), "class_id long, other long")
+        .distinct()
+    )
 
 
 def near_duplicates(
@@ -233,12 +252,8 @@ def near_duplicates(
     classes = speakers.select(F.col("speaker").alias("id")).join(first, "id", "left").select("id", own_class)
     marks = speakers.select(F.col("speaker").alias("id"), "marks")
     path = fresh_folder(spark, "links-across-classes")
-    compared = candidates.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre"))
-    _across_classes(buckets, classes, marks, threshold).join(compared, ["id", "centre"], "left_anti").write.parquet(path)
-    late = _linked(spark.read.parquet(path), texts, threshold)
-    # Links found late join whole classes.
-    of_centre = classes.select(F.col("id").alias("centre"), F.col("class_id").alias("other"))
-    joined = late.join(classes, "id").join(of_centre, "centre").select("class_id", "other")
+    _across_classes(buckets, classes, marks, texts, threshold).write.parquet(path)
+    joined = spark.read.parquet(path)
     joined = joined.union(joined.select("other", "other"))
     joined = bipartite_components(joined, "class_id", "other")
     classes = classes.join(joined, "class_id", "left").select(
