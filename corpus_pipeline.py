@@ -39,21 +39,31 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
     return _kept(documents, near_dedup.near_duplicates(documents))
 
 
+def _with_places(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to each row the slot and place that its document has in the mix of ``documents``."""
+    places = mixing.mix_sources(documents).groupBy(F.col("doc_id").alias("of"))
+    first = places.agg(F.min(F.struct("slot", "place")).alias("first")).select("of", "first.*")
+    return rows.join(first, F.col("doc_id").eqNullSafe(F.col("of"))).drop("of")
+
+
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Put the documents in an order that has every source in its target proportion."""
-    places = mixing.mix_sources(documents).select("doc_id", "slot", "place").dropDuplicates(["doc_id"])
     order = ["slot", "place", "doc_id"]
-    placed = documents.select(COLUMNS).join(places, "doc_id")
+    placed = _with_places(documents.select(COLUMNS), documents)
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(COLUMNS)
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with a digest of the text that they decode to."""
-    coded = bpe.encode_and_decode(documents, jobs.read_vocabulary())
-    return coded.select(
+    """Token ids of every document, with a digest of the text that they decode to.
+
+    Files are not read back in the order they were written in, so each document comes with
+    its ``slot`` and ``place``: sorted by these and ``doc_id``, the corpus is mixed.
+    """
+    coded = bpe.encode_and_decode(documents, jobs.read_vocabulary()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return _with_places(coded, documents)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopwright.llm import bpe, exact_dedup, language, licenses, mixing, near_dedup, token_files
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -129,6 +130,15 @@ def test_mixing_places_every_document_once(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+@needs_vocabulary
+def test_encoded_documents_can_be_put_in_mixed_order(spark):
+    rows = [(i, "word " * (20_000 if i % 5 else 4_000), "en", f"s{i % 3}", 0) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, table, "")
+    coded = corpus_pipeline.encode(spark, mixed.repartition(5), "").orderBy("slot", "place", "doc_id")
+    assert [r.doc_id for r in coded.select("doc_id").collect()] == [r.doc_id for r in mixed.select("doc_id").collect()]
+
+
 def test_languages_and_their_spans(spark):
     words = {"en": "the thing is that this other weather", "de": "der die das nicht eine wir über", "el": "και το της είναι"}
     rows = [(i, lang, " ".join(random.Random(i).choices(text.split(), k=30))) for i in range(20) for lang, text in words.items()]
