@@ -5,55 +5,68 @@ slot floor(k / weight) and must be done by slot ceil((k + 1) / weight); the bloc
 earliest deadline goes first. At every slot each source is then less than one block away
 from its exact share.
 
-With weights in whole parts the schedule repeats after as many slots as there are parts,
-so only one such round is scheduled, whatever the size of the corpus; Spark numbers the
-blocks and looks up their slots.
+Windows are computed in whole numbers from the exact weights, so nothing adds up however
+long the corpus is. The driver walks through the schedule once and notes where each part of
+it begins; workers lay out the parts, and Spark numbers the blocks and looks up their slots.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import deque
-from math import floor
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+from math import lcm
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
 
 
-def whole_parts(weights: dict[str, float], parts: int) -> dict[str, int]:
-    """Weights as whole numbers of ``parts``, at least one each, by largest remainders."""
-    total, spare = sum(weights.values()), parts - len(weights)
-    exact = {s: 1 + spare * w / total for s, w in weights.items()}
-    shares = {s: floor(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    for source in by_rest[: parts - sum(shares.values())]:
-        shares[source] += 1
-    return shares
+def whole_weights(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the same proportions."""
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    return [int(w * scale) for w in exact]
 
 
-def schedule_round(shares: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """One round as (source, block, slot, release, deadline): earliest deadline first.
+def schedule(
+    weights: list[int], sizes: list[int], done: list[int], slot: int = 0
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Yield (source, block, slot, release, deadline), earliest deadline first, from ``slot`` on.
 
-    With one block for each slot, this order keeps every deadline.
+    Source i has ``sizes[i]`` blocks, of which ``done[i]`` have had their slots; ``done`` is
+    kept up to date. As there is one slot for each block, this order keeps every deadline.
     """
-    slots = sum(shares.values())
-    blocks = [
-        (block * slots // share, -(-(block + 1) * slots // share), source, block)
-        for source, share in shares.items()
-        for block in range(share)
-    ]
-    waiting = deque(sorted(blocks))
-    ready: list[tuple[int, int, str, int]] = []
-    plan = []
-    for slot in range(slots):
+    total = sum(weights)
+    waiting = [(done[i] * total // w, i) for i, w in enumerate(weights) if done[i] < sizes[i]]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int, int]] = []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            release, deadline, source, block = waiting.popleft()
-            heapq.heappush(ready, (deadline, release, source, block))
-        deadline, release, source, block = heapq.heappop(ready)
-        plan.append((source, block, slot, release, deadline))
-    return plan
+            release, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(done[source] + 1) * total // weights[source]), release, source))
+        deadline, release, source = heapq.heappop(ready)
+        block = done[source]
+        done[source] += 1
+        if done[source] < sizes[source]:
+            heapq.heappush(waiting, (done[source] * total // weights[source], source))
+        yield source, block, slot, release, deadline
+        slot += 1
+
+
+def part_starts(weights: list[int], sizes: list[int], length: int) -> list[tuple[int, list[int]]]:
+    """The first slot of every ``length`` blocks of the schedule, and the blocks done before it."""
+    done = [0] * len(weights)
+    starts = [(0, done.copy())]
+    for number, (_, _, slot, _, _) in enumerate(schedule(weights, sizes, done), 1):
+        if number % length == 0:
+            starts.append((slot + 1, done.copy()))
+    return starts
 
 
 def _running_start(size: str, group: list[str], order: list[str]) -> Column:
@@ -82,7 +95,8 @@ def mix_sources(
     proportions. Blocks hold whole documents, in an order drawn from their ids.
 
     A null source is a source of its own. Null and empty texts count as one character. The
-    driver holds one number for each source. Other columns are not read.
+    driver holds one number for each source and each part of at least ``parts`` blocks.
+    Other columns are not read.
     """
     chars = F.greatest(F.coalesce(F.char_length(text_col), F.lit(0)), F.lit(1)).cast("long")
     rows = documents.select(
@@ -108,26 +122,30 @@ def mix_sources(
         .withColumn("start", F.col("within") + F.col("before"))
         .withColumn("block", F.expr(f"start div {block_chars}"))
     )
-    names = {s: "" if s is None else f"={s}" for s in sizes}
     wanted = weights or {s: n**smoothing for s, n in sizes.items()}
     least = min([w for w in wanted.values() if w > 0], default=1.0)
-    parts = max(parts, 4 * len(sizes))
-    shares = whole_parts({names[s]: max(wanted.get(s, least), least) for s in sizes}, parts) if sizes else {}
-    plan = documents.sparkSession.createDataFrame(
-        [(*row, shares[row[0]]) for row in schedule_round(shares)],
-        "name string, turn long, slot long, release long, deadline long, share long",
+    names = ["" if s is None else f"={s}" for s in sizes]
+    whole = whole_weights([max(wanted.get(s, least), least) for s in sizes])
+    blocks = [-(-n // block_chars) for n in sizes.values()]
+    length = max(parts, 4 * len(sizes))
+
+    def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for slot, done in zip(batch["slot"], batch["done"], strict=True):
+                part = islice(schedule(whole, blocks, [int(n) for n in done], int(slot)), length)
+                rows = [(names[source], *row) for source, *row in part]
+                yield pd.DataFrame(rows, columns=["name", "turn", "slot", "release", "deadline"])
+
+    starts = documents.sparkSession.createDataFrame(
+        part_starts(whole, blocks, length), "slot long, done array<long>"
     )
-    shared = plan.select("name", "share").distinct()
+    plan = starts.mapInPandas(lay_out, "name string, turn long, slot long, release long, deadline long")
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    rounds = F.expr(f"block div share * {parts}")
     return (
-        placed.withColumn("name", name)
-        .join(F.broadcast(shared), "name")
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(plan.drop("share")), ["name", "turn"])
+        placed.withColumns({"name": name, "turn": F.col("block")})
+        .join(plan, ["name", "turn"])
         .select(
             F.col("id").alias(id_col), F.col("source").alias(source_col), "block",
-            *[(F.col(c) + rounds).alias(c) for c in ("slot", "release", "deadline")],
-            (F.col("start") % block_chars).alias("place"),
+            "slot", "release", "deadline", (F.col("start") % block_chars).alias("place"),
         )
     )

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import zlib
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -112,13 +114,27 @@ def test_registers_agree_as_often_as_the_similarity_says():
     assert abs((first == second).mean() - near_dedup.probability_jaccard(a, b)) < 0.02
 
 
-def test_sources_keep_within_a_block_of_their_share():
-    for shares in ({"a": 7, "b": 2, "c": 1}, {"a": 1}, mixing.whole_parts({"x": 5.0, "y": 0.1, "z": 2.2}, 97)):
-        done, total = dict.fromkeys(shares, 0), sum(shares.values())
-        for source, block, slot, release, deadline in mixing.schedule_round(shares):
-            assert release <= slot < deadline and block == done[source]
-            done[source] += 1
-            assert all(abs(done[s] - shares[s] * (slot + 1) / total) < 1 for s in shares)
+@pytest.mark.parametrize("weights", [
+    [7, 2, 1], [1], [5.0, 0.1, 2.2], [0.9, 0.1], [0.9999, 0.0001], [0.5] + [0.5 / 249] * 249, [0.2028] + [0.7972 / 19] * 19,
+])
+def test_sources_keep_within_a_block_of_their_exact_share(weights):
+    slots, total = 30_000, sum(map(Fraction, weights))
+    shares = [Fraction(w) / total for w in weights]
+    done, whole = [0] * len(weights), mixing.whole_weights(weights)
+    plan = mixing.schedule(whole, [slots] * len(whole), [0] * len(whole))
+    for now, (source, block, slot, release, deadline) in enumerate(islice(plan, slots)):
+        assert now == slot and release <= slot < deadline and block == done[source]
+        done[source] += 1
+        if slot % 97 == 0 or slot < 1000:
+            assert all(abs(n - w * (slot + 1)) < 1 for n, w in zip(done, shares, strict=True))
+
+
+def test_parts_of_a_schedule_join_without_a_seam():
+    weights, sizes = mixing.whole_weights([0.61, 0.3, 0.09]), [100, 900, 40]
+    whole = list(mixing.schedule(weights, sizes, [0, 0, 0]))
+    starts = mixing.part_starts(weights, sizes, 64)
+    assert [row for slot, done in starts for row in islice(mixing.schedule(weights, sizes, done, slot), 64)] == whole
+    assert len({row[2] for row in whole}) == sum(sizes)
 
 
 def test_mixing_places_every_document_once(spark):
