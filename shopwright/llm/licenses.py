@@ -2,15 +2,18 @@
 
 Every template is cut into overlapping runs of words, and winnowing keeps the smallest
 hash of each window of neighbouring runs. The kept fingerprints form a small inverted
-index. Documents are matched against it word by word; where fingerprints of a template
-fall together, a banded alignment of template and text finds how much of the template is
-there, and from where to where.
+index. Documents are matched against it word by word; where enough fingerprints of a
+template fall together, the longest common subsequence of template and text tells how much
+of the template is there, and from where to where. Related licenses share most of their
+words, so of templates that match in the same place only the best one counts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -21,31 +24,73 @@ from shopwright.llm.words import HashedWords, mix
 
 RUN_WORDS = 3
 WINDOW = 3
-BAND = 8
 
-#: License notices and texts by name; the longer ones are the openings that stand in files.
-TEMPLATES = {
+GNU = {
+    "GPL": ("General", ["1", "2", "3"]),
+    "LGPL": ("Lesser General", ["2.1", "3"]),
+    "AGPL": ("Affero General", ["3"]),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices() -> Iterator[tuple[str, list[str]]]:
+    published = "as published by the Free Software Foundation"
+    for short, (kind, versions) in GNU.items():
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            yield f"{name} notice", [f"This work is licensed under the GNU {kind} Public License, version {version}."]
+            opening = [
+                f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+                for what in ("program", "library")
+            ]
+            yield f"{name}-or-later", [
+                f"{o} {published}, either version {version} of the License, or (at your option) any later version." for o in opening
+            ]
+            yield f"{name}-only", [
+                wording
+                for o in opening
+                for wording in (f"{o} {published}, version {version} of the License.", f"{o} version {version} {published}.")
+            ]
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, list[str]]]:
+    for short, title in CREATIVE_COMMONS.items():
+        for version, scope in {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+            yield f"CC-{short}-{version} notice", [
+                f"Licensed under CC {short} {version}.",
+                f"This work is licensed under a Creative Commons {title} {version} {scope} License.",
+            ]
+
+
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    for file in files("shopwright.llm").joinpath("license_texts").iterdir():
+        if file.name.endswith(".txt"):
+            yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
+#: Whole license texts, file headers and notices by name, some in several wordings.
+TEMPLATES: dict[str, str | list[str]] = {
+    **dict(_whole_texts()),
+    **dict(_gnu_notices()),
+    **dict(_creative_commons_notices()),
     "MIT notice": "Released under the MIT License.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions:""",
+    "Apache-1.1 notice": "Licensed under the Apache License, Version 1.1.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-        this file except in compliance with the License. You may obtain a copy of the License at""",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under
-        the terms of the GNU General Public License as published by the Free Software Foundation,
-        either version 3 of the License, or (at your option) any later version.""",
-    "BSD": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met:""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+    "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+        this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+        writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License.""",
+    "MPL-2.0 notice": """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0.""",
-    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
 
 
@@ -66,41 +111,50 @@ def winnow(runs: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + last)
 
 
-def align(template: list[int], words: list[int], band: int) -> tuple[int, int, int]:
-    """The most template words found in order, and the first and last place they take.
+def _masks(template: list[int]) -> dict[int, int]:
+    """For each word, a number whose bits are the places where the word stands."""
+    masks: dict[int, int] = {}
+    for place, word in enumerate(template):
+        masks[word] = masks.get(word, 0) | 1 << place
+    return masks
 
-    Word i of the template is looked for within ``band`` places around ``words[i + band]``.
+
+def best_end(masks: dict[int, int], size: int, words: list[int]) -> tuple[int, int]:
+    """How many template words stand in order in the first words, and how many words to take.
+
+    The end is where matched words outweigh missing and inserted ones the most. The longest
+    common subsequence is kept as the zero bits of one number.
     """
-    nothing = (0, -1, -1)  # words matched, first and last place
-    before = [nothing] * (len(words) + 1)
-    for i, wanted in enumerate(template):
-        now = [nothing] * (len(words) + 1)
-        for j in range(max(0, i), min(len(words), i + 2 * band + 1)):
-            now[j + 1] = max(before[j + 1], now[j])
-            if words[j] == wanted:
-                count, start, _ = before[j]
-                now[j + 1] = max(now[j + 1], (count + 1, start if count else j, j))
-        end = min(len(words), i + 2 * band + 1)
-        now[end:] = [now[end]] * (len(words) + 1 - end)
-        before = now
-    count, start, end = before[-1]
-    return count, start, end
+    free = full = (1 << size) - 1
+    best, matched, taken = 0, 0, 0
+    for count, word in enumerate(words, 1):
+        if mask := masks.get(word):
+            met = free & mask
+            free = ((free + met) | (free - met)) & full
+            found = size - free.bit_count()
+            if 3 * found - count > best:
+                best, matched, taken = 3 * found - count, found, count
+    return matched, taken
 
 
 class LicenseIndex:
     """The fingerprints of all templates, and where in which template each one stands."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str | list[str]]):
         self._hashed = HashedWords()
-        self._names = sorted(templates)
-        self._words = [self._of(templates[n])[0] for n in self._names]
-        posts: dict[int, list[tuple[int, int]]] = {}
+        wordings = [(n, w) for n, t in sorted(templates.items()) for w in ([t] if isinstance(t, str) else t)]
+        self._names = [name for name, _ in wordings]
+        self._words = [self._of(wording)[0] for _, wording in wordings]
+        self._masks: dict[int, tuple[dict[int, int], dict[int, int]]] = {}  # made when first needed
+        posts = []
         for number, words in enumerate(self._words):
             runs = _runs(words)
-            for place in winnow(runs).tolist():
-                posts.setdefault(int(runs[place]), []).append((number, place))
-        self._posts = posts
-        self._prints = np.array(sorted(posts), np.uint64)
+            places = winnow(runs)
+            posts.append(pd.DataFrame({"run": runs[places], "number": number, "place": places}))
+        post = pd.concat(posts).sort_values("run", kind="stable")
+        self._numbers, self._places = post["number"].to_numpy(), post["place"].to_numpy()
+        self._prints, first = np.unique(post["run"].to_numpy(np.uint64), return_index=True)
+        self._first = np.append(first, len(post))
 
     def _of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the words that have letters or digits, and their numbers in the text."""
@@ -108,50 +162,79 @@ class LicenseIndex:
         places = np.flatnonzero(words)
         return words[places], places
 
+    def _offsets(self, runs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each template with fingerprints in the text, where it would start, in order."""
+        near = np.minimum(np.searchsorted(self._prints, runs), len(self._prints) - 1)
+        hits = np.flatnonzero(self._prints[near] == runs)
+        first = self._first[near[hits]]
+        counts = self._first[near[hits] + 1] - first
+        posts = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        numbers, starts = self._numbers[posts], np.repeat(hits, counts) - self._places[posts]
+        order = np.lexsort((starts, numbers))
+        found, begins = np.unique(numbers[order], return_index=True)
+        return zip(found.tolist(), np.split(starts[order], begins[1:]), strict=False)
+
+    def _measure(self, number: int, words: np.ndarray, first: int, last: int) -> tuple[int, int, int]:
+        """The template words matched between two places, and the first and last place they take."""
+        size = len(self._words[number])
+        if number not in self._masks:
+            template = self._words[number].tolist()
+            self._masks[number] = _masks(template), _masks(template[::-1])
+        forward, backward = self._masks[number]
+        part = words[first:last].tolist()
+        _, end = best_end(forward, size, part)
+        matched, taken = best_end(backward, size, part[:end][::-1])
+        return matched, first + end - taken, first + end - 1
+
     def find(self, text: str | None, least: float) -> list[tuple[str, float, int, int]]:
-        """(license, coverage, start, end) of every template found, in characters."""
+        """(license, coverage, start, end) of the best templates found, in characters."""
         words, places = self._of(text)
         runs = _runs(words)
         if not len(runs) or not len(self._prints):
             return []
-        near = np.minimum(np.searchsorted(self._prints, runs), len(self._prints) - 1)
-        hits = np.flatnonzero(self._prints[near] == runs)
-        if not len(hits):
-            return []
-        starts: dict[int, list[int]] = {}
-        for hit in hits.tolist():
-            for number, place in self._posts[int(runs[hit])]:
-                starts.setdefault(number, []).append(hit - place)
         found = []
-        for number, at in starts.items():
-            template = self._words[number].tolist()
-            at, slack = np.unique(at), min(BAND, len(template) // 2)  # short notices may stand close
-            for group in np.split(at, np.flatnonzero(np.diff(at) > slack) + 1):
-                first = max(0, int(group[0]) - slack)
-                band = (int(group[-1]) - int(group[0])) // 2 + slack
-                part = words[first : int(group[-1]) + len(template) + slack].tolist()
-                count, start, end = align(template, part, band)
-                if count >= least * len(template):
-                    found.append((number, count / len(template), first + start, first + end))
+        for number, at in self._offsets(runs):
+            size = len(self._words[number])
+            # So many words may be missing or inserted; what is left between them holds some fingerprints.
+            slack = int(size * (1 / least - 1))
+            need = max(1, (size - 5 * slack - 4) // 3)
+            ends = np.searchsorted(at, at + slack, "right")
+            counts = ends - np.arange(len(at))
+            done = 0
+            for i in np.flatnonzero(counts >= need).tolist():
+                if i < done:
+                    continue
+                i += int(counts[i : ends[i]].argmax())
+                done = int(ends[i])
+                first, last = max(0, int(at[i]) - slack), int(at[done - 1]) + size + slack
+                matched, start, end = self._measure(number, words, first, last)
+                length = end - start + 1
+                share = matched / (size + length - matched)
+                if matched and share >= least:
+                    found.append((3 * matched - size - length, share, self._names[number], start, end))
         if not found:
             return []
+        best: list[tuple[int, int, str, float]] = []
+        for _, share, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+            i = bisect(best, (start,))
+            if (i == 0 or best[i - 1][1] < start) and (i == len(best) or end < best[i][0]):
+                best.insert(i, (start, end, name, share))
         marks = [m.span() for m in re.finditer(r"\S+", text)]
-        return sorted(
-            {(self._names[n], share, marks[places[s]][0], marks[places[e]][1]) for n, share, s, e in found},
-            key=lambda f: (f[2], f[0]),
-        )
+        return [(name, share, marks[places[s]][0], marks[places[e]][1]) for s, e, name, share in best]
 
 
 def scan_licenses(
-    documents: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.85,
+    documents: DataFrame, templates: dict[str, str | list[str]] | None = None, coverage: float = 0.85,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Return (id, license, coverage, start, end) for every license found in any text.
 
-    A license is reported where at least ``coverage`` of its template's words stand in order;
-    case and punctuation do not count. ``start`` and ``end`` are places in the text, in
-    characters. One text may hold several, overlapping ones included. Null and empty texts
-    hold none, and repeated rows are reported each. Other columns are not read.
+    ``coverage`` is the share of words that template and text have in common, in order, among
+    all words of the template and those inserted between them; case and punctuation do not
+    count. A license is reported from the given coverage on. ``start`` and ``end`` are places
+    in the text, in characters. One text may hold several; where templates overlap, the one
+    that explains the most words is reported. Null and empty texts hold none, and repeated
+    rows are reported each. Other columns are not read.
     """
     shared = templates or TEMPLATES
 

@@ -175,3 +175,21 @@ def test_licenses_and_where_they_stand(texts):
     assert [(r.doc_id, r.license) for r in found] == [(3, "MIT notice"), (4, "MIT"), (5, "MIT notice"), (5, "MIT notice")]
     assert rows[3][found[0].start : found[0].end] == notice
     assert rows[4][found[1].start : found[1].end] == long.upper() and 0.9 < found[1].coverage < 1
+
+
+def test_related_licenses_keep_their_own_names():
+    index = licenses.LicenseIndex(licenses.TEMPLATES)
+    for name, template in licenses.TEMPLATES.items():
+        for wording in [template] if isinstance(template, str) else template:
+            text = f"some words before {wording} and after"
+            (found,) = index.find(text, 0.85)
+            assert found == (name, 1.0, 18, 18 + len(wording.strip()))
+
+
+def test_part_of_a_license_text_is_not_the_license():
+    index = licenses.LicenseIndex(licenses.TEMPLATES)
+    mit, gpl = licenses.TEMPLATES["MIT"], licenses.TEMPLATES["GPL-3.0"].split()
+    assert index.find(mit[: mit.index("The above copyright")], 0.85) == []
+    assert index.find(" ".join(w + " so" * (i % 3 == 0) for i, w in enumerate(mit.split())), 0.85) == []
+    ((name, coverage, _, _),) = index.find(" ".join(gpl[:2000] + gpl[2300:]), 0.85)
+    assert name == "GPL-3.0" and 0.9 < coverage < 0.95
