@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, documents, folder)`` and works on all documents that the one
 before it kept. All but the last return the columns of the documents table. Rows that
-repeat a ``doc_id`` are kept or dropped together.
+repeat a ``doc_id`` with another text are kept or dropped together.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def identify_language(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _kept(documents, exact_dedup.exact_duplicates(documents))
+    """Keep one document of each text; one delivered twice under its ``doc_id`` stays once."""
+    return _kept(documents, exact_dedup.exact_duplicates(documents)).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -146,6 +146,13 @@ def test_mixing_places_every_document_once(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_documents_delivered_twice_stay_once(spark):
+    rows = [(1, "a b", "en", "s", 3), (1, "a b", "en", "s", 3), (2, "a b", "en", "s", 3), (3, "c", "en", "s", 1), (3, "c", "en", "t", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_exact_copies(spark, table, "").collect()
+    assert sorted(r.text for r in kept) == ["a b", "c"]
+
+
 @needs_vocabulary
 def test_encoded_documents_can_be_put_in_mixed_order(spark):
     rows = [(i, "word " * (20_000 if i % 5 else 4_000), "en", f"s{i % 3}", 0) for i in range(40)]
