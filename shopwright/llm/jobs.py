@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.config import fresh_folder, join_path
-from shopwright.llm import bpe, chat, exact_dedup, language, licenses, mixing, near_dedup
-from shopwright.llm import token_files, url_filter, vector_search
+from shopwright.llm import archive, bpe, chat, clustering, exact_dedup, language, licenses, mixing
+from shopwright.llm import near_dedup, token_files, url_filter, vector_search
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+ARCHIVE_DATE = "2026-01-05T00:00:00Z"
 URL_RULES = {
     "net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"
 }
@@ -114,3 +115,15 @@ def formatted_conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding, after ten rounds of exact k-means."""
+    return clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, each distinct payload once, and read back what every record holds."""
+    path = fresh_folder(spark, "web-archive")
+    archive.write_archive(read_table(spark, folder, "pages"), path, ARCHIVE_DATE)
+    return archive.read_payload_facts(spark, path).withColumnRenamed("id", "page_id")
