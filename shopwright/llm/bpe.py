@@ -25,12 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwright.llm.chunks import ChunkCache
+from tokenizers import Tokenizer
+
+from shopwright.llm.chunks import FIRST_RARE, ChunkCache
+from shopwright.llm.worker_memory import claim
 
 END = "</w>"
 _END_MARK = "\0"  # one character standing for END inside the automaton
 _NEVER = 1 << 60
-_MOST_KEPT = 500_000  # steps and pairs remembered in each worker
+_MOST_KEPT = 300_000  # steps and pairs remembered in each worker
+_CHUNKS_KEPT = 400_000  # about 60 MB
 
 
 def byte_characters() -> list[str]:
@@ -51,6 +55,8 @@ class WordBpe:
         spec = json.loads(definition)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self._bytes = byte_characters()
+        library = Tokenizer.from_str(definition)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = regex.compile(
             "(" + "|".join(map(regex.escape, self._special)) + ")" if self._special else r"(?!)()"
@@ -124,6 +130,10 @@ class WordBpe:
         """Ids of one word that the split pattern does not divide."""
         if not (word.isascii() and word.isprintable()):
             word = "".join([self._bytes[b] for b in word.encode("utf-8", "replace")])
+        return self._encode_spelled(word)
+
+    def _encode_spelled(self, word: str) -> list[int]:
+        """Ids of a word in which a printable character stands for each byte."""
         steps, pairs = self._steps, self._pairs
         state, last, back = "", [-1], [0]
         for end, character in enumerate(word + _END_MARK, 1):
@@ -166,6 +176,10 @@ class WordBpe:
         for part in self._special_split.split(chunk):
             if part in self._special:
                 ids.append(self._special[part])
+            elif part and max(part) >= FIRST_RARE:
+                # What is a letter depends on the Unicode version, so the library's own is asked.
+                for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part)):
+                    ids += self._encode_spelled(word)
             elif part:
                 # A capital sigma becomes a plain small one, wherever it stands.
                 lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
@@ -185,7 +199,9 @@ _CODERS: dict[str, tuple[WordBpe, ChunkCache]] = {}  # one for each vocabulary,
 def _coder(definition: str) -> tuple[WordBpe, ChunkCache]:
     if definition not in _CODERS:
         bpe = WordBpe(definition)
-        _CODERS[definition] = bpe, ChunkCache(lambda chunks, _: [bpe.encode_chunk(c) for c in chunks])
+        _CODERS[definition] = bpe, ChunkCache(
+            lambda chunks, _: [bpe.encode_chunk(c) for c in chunks], _CHUNKS_KEPT
+        )
     return _CODERS[definition]
 
 
@@ -202,6 +218,7 @@ def encode_and_decode(
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, cache = _coder(shared.value)
+        claim(cache)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):  # bounds what one step holds
                 part = batch.slice(start, 512)

@@ -9,6 +9,8 @@ import regex
 _SPACE = regex.compile(r"\s+")
 #: Characters that str.split() takes for white space and the tokenizers do not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
+#: All characters before this one have long been letters, or not, in every Unicode version.
+FIRST_RARE = "\u0530"
 
 
 def split_chunks(text: str | None) -> list[str]:
@@ -32,10 +34,13 @@ class ChunkCache:
         self._encode_all, self._limit = encode_all, limit
         self._seen: dict[str, bytes] = {}
 
+    def clear(self) -> None:
+        self._seen = {}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         if len(self._seen) > self._limit:
-            self._seen = {}
+            self.clear()
         seen, split = self._seen, [split_chunks(text) for text in texts]
         new = list(set().union(*split).difference(seen))
         seen.update(zip(new, self._encode_all(new, seen), strict=True))

@@ -69,7 +69,7 @@ def exact_duplicates(
 
     Texts are equal when they are identical, unchanged; null counts as the empty text. Of
     equal texts the row with the largest id is kept. Ids should be unique: of repeated
-    rows, all that carry the largest id are kept. Other columns are not read.
+    rows, all that carry the largest id are kept; rows without an id come last. Other columns are not read.
     """
     spark = documents.sparkSession
     body = F.coalesce(F.col(text_col), F.lit(""))
@@ -87,6 +87,6 @@ def exact_duplicates(
     )
     return identities.join(groups, "identity").select(
         F.col("id").alias(id_col), "keep_id", "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),
     )

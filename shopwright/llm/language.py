@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.llm.words import mix
+from shopwright.llm.worker_memory import claim
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -77,7 +78,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], scores: np.ndarray, barred: np.ndarray):
         """``scores`` by n-gram bucket and ``barred`` by script, for each language."""
         self.languages, self.scores, self.barred = languages, scores, barred
-        self._forget()
+        self.clear()
 
     @classmethod
     def from_counts(cls, languages: list[str], grams: np.ndarray, scripts: np.ndarray) -> LanguageModel:
@@ -91,7 +92,8 @@ class LanguageModel:
     def __reduce__(self):
         return LanguageModel, (self.languages, self.scores, self.barred)
 
-    def _forget(self) -> None:
+    def clear(self) -> None:
+        """Forget all words met so far."""
         # Row 0 stands for no word, and favours no language.
         self._kept: dict[str, int] = {}
         self._words = np.zeros((1, len(self.languages)), np.float32)
@@ -116,7 +118,7 @@ class LanguageModel:
     def _rows(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, the row of every word in the table of scores."""
         if len(self._kept) > 600_000:  # bounds the memory; words are scored afresh
-            self._forget()
+            self.clear()
         split = [(text or "").split() for text in texts]
         new = list({w for words in split for w in words if w not in self._kept})
         if new:
@@ -182,12 +184,18 @@ def fit_languages(
     labelled = documents.filter(
         usable & F.col(lang_col).isNotNull() & (F.col(lang_col) != UNKNOWN) & F.col(text_col).isNotNull()
     )
-    # Ids are ranked first, so that only the chosen texts are moved.
+    # Ids are ranked first, so that only the chosen texts are moved. Hashes have to lie below a bound
+    # that leaves about four times the sample, however many texts a language has.
+    sizes = dict(map(tuple, labelled.groupBy(lang_col).count().collect()))
+    bounds = F.create_map(*[
+        F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, 4 * per_language / n) * (2**64 - 1)) - 2**63)
+    ]) if sizes else F.create_map()
     draw = F.row_number().over(
         Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     )
     chosen = (
         labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+        .filter(F.xxhash64("id") <= F.try_element_at(bounds, F.col("lang")))
         .withColumn("n", draw).filter(F.col("n") <= per_language).select("id")
     )
     sample = labelled.select(
@@ -231,6 +239,7 @@ def identify_languages(
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
+        claim(known)
         names = known.languages
         for batch in batches:
             for start in range(0, len(batch), 8192):

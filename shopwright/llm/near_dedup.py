@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.config import fresh_folder
-from shopwright.llm.words import HashedWords, mix, shingles
+from shopwright.llm.groups import with_group_facts
+from shopwright.llm.words import HashedWords, mix, shingles, spaced
+from shopwright.llm.worker_memory import claim
 from shopwright.operators.graph import bipartite_components
 
 SHINGLE_WORDS = 5
@@ -83,11 +85,12 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    claim(_WORDS)
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         for start in range(0, batch.num_rows, 1024):
             part = batch.slice(start, 1024)
-            words = [_WORDS.of(t) for t in part.column(1).to_pylist()]
+            words = [_WORDS.of(spaced(t)) for t in part.column(1).to_pylist()]
             sets = [shingles(w, SHINGLE_WORDS) for w in words]
             found = signatures(sets).reshape(len(sets), BANDS, ROWS)
             keys = np.repeat(salts[None], len(sets), 0)
@@ -107,12 +110,13 @@ def _verify(threshold: float):
     """Compare each text with its centre, which comes before it in the same partition."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim(_WORDS)
         centre, own = None, np.zeros(0, np.uint64)
         for batch in batches:
             alike = []
             names = ("centre", "id", "text")
             for to, member, text in zip(*(batch.column(n).to_pylist() for n in names), strict=True):
-                found = shingles(_WORDS.of(text), SHINGLE_WORDS)
+                found = shingles(_WORDS.of(spaced(text)), SHINGLE_WORDS)
                 if member == to:
                     centre, own = to, found
                 elif to == centre and probability_jaccard(own, found) >= threshold:
@@ -153,7 +157,7 @@ def _joining(threshold: float):
 
         def shingles_of(row: int) -> np.ndarray:
             if row not in sets:
-                sets[row] = shingles(_WORDS.of(texts[row].as_py()), SHINGLE_WORDS)
+                sets[row] = shingles(_WORDS.of(spaced(texts[row].as_py())), SHINGLE_WORDS)
             return sets[row]
 
         for own in np.flatnonzero(asks).tolist():
@@ -207,26 +211,13 @@ def _across_classes(
     )
 
 
-def near_duplicates(
-    documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Return (id, class_id, class_size, kept) for every row.
-
-    Texts are linked when the probability Jaccard similarity of their five-word shingles is
-    at least ``threshold``; case and punctuation do not count. A class is everything that
-    links connect, named by its smallest id, whose row is the one kept. Texts without
-    words are never linked. Ids are integers; rows that repeat an id share its class.
-    Other columns are not read.
-    """
-    spark = documents.sparkSession
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    path = fresh_folder(spark, "text-signatures")
-    texts.mapInArrow(_sketch, "id long, digest binary, bands array<long>, marks binary").write.parquet(path)
-    sketches = spark.read.parquet(path)
+def _classes(sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(digest, group, copies): the class of all texts with the same words, named by one of its rows."""
+    spark = sketches.sparkSession
     # Texts of the same words have one speaker, so large groups of copies cost one row.
     speakers = sketches.filter("digest is not null").groupBy("digest").agg(
         F.min("id").alias("speaker"), F.min_by("bands", "id").alias("bands"),
-        F.min_by("marks", "id").alias("marks"),
+        F.min_by("marks", "id").alias("marks"), F.count(F.lit(1)).alias("copies"),
     )
     keys = speakers.select(F.col("speaker").alias("id"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -259,13 +250,49 @@ def near_duplicates(
     classes = classes.join(joined, "class_id", "left").select(
         F.col("id").alias("speaker"), F.coalesce("component_id", "class_id").alias("component_id")
     )
-    classed = speakers.select("digest", "speaker").join(classes, "speaker", "left").select(
-        "digest", F.coalesce("component_id", "speaker").alias("class_id")
+    return speakers.select("digest", "speaker", "copies").join(classes, "speaker", "left").select(
+        "digest", F.coalesce("component_id", "speaker").alias("group"), "copies"
+    )
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def near_duplicates(
+    documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Return (id, class_id, class_size, kept) for every row.
+
+    Texts are linked when the probability Jaccard similarity of their five-word shingles is
+    at least ``threshold``; case and punctuation do not count. A class is everything that
+    links connect, named by its smallest id; one row with that id is kept. Texts without
+    words are never linked. Ids are integers. Rows that repeat an id, or have none, each count as
+    rows of their own; a class in which no row has an id has a null name. Other columns are not read.
+    """
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    names = None
+    if not texts.groupBy("id").count().filter("count > 1 or id is null").isEmpty():
+        numbered = _stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+        names = numbered.select(F.col("row").alias("id"), F.col("id").alias("name"))
+        texts = numbered.select(F.col("row").alias("id"), "text")
+    sketches = _stored(
+        texts.mapInArrow(_sketch, "id long, digest binary, bands array<long>, marks binary"), "text-signatures"
     )
-    named = sketches.select("id", "digest").join(classed, "digest", "left").select(
-        "id", F.coalesce("class_id", "id").alias("class_id")
+    classes = _stored(_classes(sketches, texts, threshold), "text-classes")
+    spoken = with_group_facts(
+        sketches.filter("digest is not null").select("id", "digest"), classes, "digest", "copies"
+    ).select("id", "group")
+    members = spoken.unionByName(sketches.filter("digest is null").select("id", F.col("id").alias("group")))
+    members = members.join(names, "id") if names else members.withColumn("name", F.col("id"))
+    members = _stored(members, "class-members")
+    first = F.min(F.struct(F.col("name").isNull(), "name", "id"))
+    groups = _stored(
+        members.groupBy("group").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size")), "class-sizes"
     )
-    class_sizes = named.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return named.join(class_sizes, "class_id").select(
-        F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept")
+    return with_group_facts(members, groups, "group", "class_size").select(
+        F.col("name").alias(id_col), F.col("first.name").alias("class_id"), "class_size",
+        (F.col("id") == F.col("first.id")).alias("kept"),
     )

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopwright.llm.chunks import ChunkCache
+from shopwright.llm.chunks import FIRST_RARE, ChunkCache
+from shopwright.llm.worker_memory import claim
 
 BLOCK = 1024
 PAGE_DOCUMENTS = 256
@@ -136,7 +137,9 @@ class ChunkEncoder:
         for chunk in chunks:
             word = chunk.rstrip(punctuation)
             lower = word.lower()
-            if lower.isalpha():  # a capital I with a dot gets an accent that is no letter
+            # Rare letters may be divided, or no letters to the library, and are left in their chunk;
+            # so is a capital I with a dot, which gets an accent that is no letter.
+            if lower.isalpha() and (word.isascii() or max(word) < FIRST_RARE):
                 parts.append((lower if word.isascii() else word, chunk[len(word) :]))
             else:
                 parts.append(("", chunk))
@@ -171,6 +174,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, start, page = _cache(shared.value), 0, 0
         part = TaskContext.get().partitionId()
+        claim(cache)
         for batch in batches:
             for first in range(0, batch.num_rows, PAGE_DOCUMENTS):
                 rows = batch.slice(first, PAGE_DOCUMENTS)

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import xxhash
 
+#: Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
+def spaced(text: str | None) -> str:
+    """The text with spaces around each letter of a script that has none between words."""
+    text = text or ""
+    if text.isascii() or not _UNSPACED.search(text):
+        return text
+    return _UNSPACED.sub(r" \g<0> ", text)
+
+
 def plain_word(word: str) -> str:
     """A word in lower case, without anything but letters and digits."""
     return "".join(filter(str.isalnum, word.lower()))

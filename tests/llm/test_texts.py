@@ -33,6 +33,31 @@ def test_bpe_equals_the_library(texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def scripts_and_punctuation():
+    """Made-up texts of random characters from many scripts, old and new, among punctuation."""
+    random.seed(8)
+    ranges = [(0x21, 0x7F), (0xC0, 0x250), (0x370, 0x530), (0x590, 0x600), (0x620, 0x6FF), (0x900, 0xDFF), (0xE00, 0xEFF),
+              (0x1000, 0x10FF), (0x1E00, 0x2000), (0x2100, 0x2200), (0x3040, 0x3100), (0x4E00, 0x4F00), (0xA640, 0xA7FF),
+              (0xFB00, 0xFB50), (0x10D00, 0x10E00), (0x11300, 0x11400), (0x1E900, 0x1E960)]
+    for n in range(4000):
+        low, high = ranges[n % len(ranges)]
+        letters = "".join(chr(random.randrange(low, high)) for _ in range(random.randrange(1, 5)))
+        yield random.choice(["", "a", "(", "É"]) + letters + random.choice(["", ".", ",", "!?", "x", "'s", " b"])
+
+
+MANY_SCRIPTS = ["\u09b9\u09df", "\ufb2a.", "\u092a\u0922\u093c,", "\u092a\u095d,", "\u05d0\ufb2a.", *scripts_and_punctuation()]
+
+
+@needs_vocabulary
+def test_both_encoders_agree_with_the_library_in_all_scripts():
+    definition = open(VOCABULARY, encoding="utf-8").read()
+    library, own, files = Tokenizer.from_str(definition), bpe._coder(definition)[1], token_files._cache(definition)
+    wanted = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in MANY_SCRIPTS]
+    for encoder in (own, files):
+        different = [t for t, a, b in zip(MANY_SCRIPTS, encoder.encode(MANY_SCRIPTS), wanted, strict=True) if a != b]
+        assert not different
+
+
 @needs_vocabulary
 def test_token_files_give_back_every_id(spark, texts, tmp_path):
     definition = open(VOCABULARY, encoding="utf-8").read()
@@ -92,6 +117,20 @@ def test_near_duplicates_equal_brute_force(texts):
     assert [found[i] for i in range(len(rows))] == label
 
 
+def test_near_duplicates_give_back_every_row(texts):
+    said = " ".join(map(str, range(40)))
+    rows = [(7, said), (7, said), (None, said + "!"), (7, "something else"), (None, None), (3, "short"), (None, "short")]
+    found = near_dedup.near_duplicates(texts([(i, t, "x") for i, t in rows])).collect()
+    wanted = [(7, 7, 3, True), (7, 7, 3, False), (None, 7, 3, False), (7, 7, 1, True), (None, None, 1, True), (3, 3, 2, True), (None, 3, 2, False)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, wanted))
+
+
+def test_near_duplicates_in_scripts_without_spaces(texts):
+    text = "".join(chr(0x4E00 + i * 7 % 3000) for i in range(200))
+    found = near_dedup.near_duplicates(texts([text, text[:100] + "\u3042" + text[101:], text[::-1]])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_near_duplicates_follow_links_that_bypass_the_centres(texts, monkeypatch):
     monkeypatch.setattr(near_dedup, "CENTRES", 0)
     monkeypatch.setattr(near_dedup, "MEMBERS_PER_BLOCK", 3)
@@ -154,14 +193,27 @@ def test_documents_delivered_twice_stay_once(spark):
 
 
 @needs_vocabulary
-def test_encoded_documents_can_be_put_in_mixed_order(spark):
+def test_encoded_documents_can_be_put_in_mixed_order(spark, tmp_path):
     rows = [(i, "word " * (20_000 if i % 5 else 4_000), "en", f"s{i % 3}", 0) for i in range(40)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     mixed = corpus_pipeline.mix_sources(spark, table, "")
-    coded = corpus_pipeline.encode(spark, mixed.repartition(5), "").orderBy("slot", "place", "doc_id")
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    coded = corpus_pipeline.encode(spark, stored, "").repartition(5).orderBy("part", "row")
     assert [r.doc_id for r in coded.select("doc_id").collect()] == [r.doc_id for r in mixed.select("doc_id").collect()]
 
 
+def test_stages_keep_documents_without_an_id(spark):
+    texts = ["the cat sat on the mat and slept there", None, "the cat sat on the mat and slept there", "quite another text"]
+    rows = [(i, t, "en", "s", 9) for i, t in zip([None, 1, 2, None], texts, strict=True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    named = corpus_pipeline.identify_language(spark, table.unionByName(table.withColumn("doc_id", F.col("doc_id") + 10)), "")
+    assert named.filter("doc_id is null").count() == 4 and named.filter("doc_id in (1, 11)").count() == 0
+    assert {r.text for r in corpus_pipeline.drop_exact_copies(spark, table, "").collect()} == set(texts)
+    assert {r.text for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == set(texts)
+    assert corpus_pipeline.mix_sources(spark, table.filter("doc_id is null or doc_id = 1"), "").count() == 3
+
+
 def test_languages_and_their_spans(spark):
     words = {"en": "the thing is that this other weather", "de": "der die das nicht eine wir über", "el": "και το της είναι"}
     rows = [(i, lang, " ".join(random.Random(i).choices(text.split(), k=30))) for i in range(20) for lang, text in words.items()]
