@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, documents, folder)`` and works on all documents that the one
 before it kept. All but the last return the columns of the documents table. Rows that
-repeat a ``doc_id`` with another text are kept or dropped together.
+repeat a ``doc_id`` with another text, or have none, are kept or dropped together.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def _kept(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict says ``kept``."""
-    return documents.select(COLUMNS).join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = verdicts.filter("kept").select(F.col("doc_id").alias("kept_id"))
+    return documents.select(COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Set every document's language; documents without any letters go."""
     model = jobs.fit_on_two_thirds(documents)
-    found = language.identify_languages(documents, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    found = found.select("doc_id", F.col("lang_pred").alias("found")).dropDuplicates(["doc_id"])
-    return documents.select(COLUMNS).join(found, "doc_id").withColumn("lang", F.col("found")).select(COLUMNS)
+    # A language belongs to a text, and ids may be repeated or missing.
+    keyed = documents.withColumn("key", F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    found = language.identify_languages(keyed, model, "key").filter(F.col("lang_pred") != language.UNKNOWN)
+    found = found.select("key", F.col("lang_pred").alias("found")).dropDuplicates(["key"])
+    return keyed.join(found, "key").withColumn("lang", F.col("found")).select(COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -39,31 +42,28 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
     return _kept(documents, near_dedup.near_duplicates(documents))
 
 
-def _with_places(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to each row the slot and place that its document has in the mix of ``documents``."""
-    places = mixing.mix_sources(documents).groupBy(F.col("doc_id").alias("of"))
-    first = places.agg(F.min(F.struct("slot", "place")).alias("first")).select("of", "first.*")
-    return rows.join(first, F.col("doc_id").eqNullSafe(F.col("of"))).drop("of")
-
-
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Put the documents in an order that has every source in its target proportion."""
     order = ["slot", "place", "doc_id"]
-    placed = _with_places(documents.select(COLUMNS), documents)
+    places = mixing.mix_sources(documents).groupBy(F.col("doc_id").alias("of"))
+    first = places.agg(F.min(F.struct("slot", "place")).alias("first")).select("of", "first.*")
+    placed = documents.select(COLUMNS).join(first, F.col("doc_id").eqNullSafe(F.col("of")))
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(COLUMNS)
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with a digest of the text that they decode to.
 
-    Files are not read back in the order they were written in, so each document comes with
-    its ``slot`` and ``place``: sorted by these and ``doc_id``, the corpus is mixed.
+    ``documents`` are read from files, which hold them in the order of the mix. Spark reads large
+    tables in another order, so each document comes with its ``part``, the number of its file, and
+    its ``row`` there: sorted by these, the corpus is mixed.
     """
-    coded = bpe.encode_and_decode(documents, jobs.read_vocabulary()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    file = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1)
+    at = F.struct("doc_id", file.try_cast("int").alias("part"), F.col("_metadata.row_index").alias("row"))
+    coded = bpe.encode_and_decode(documents.select(at.alias("at"), "text"), jobs.read_vocabulary(), "at")
+    return coded.select(
+        "at.*", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
-    return _with_places(coded, documents)
 
 
 STAGES = [
