@@ -117,7 +117,7 @@ class LanguageModel:
 
     def _rows(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text, the row of every word in the table of scores."""
-        if len(self._kept) > 600_000:  # bounds the memory; words are scored afresh
+        if len(self._kept) > 300_000:  # bounds the memory; words are scored afresh
             self.clear()
         split = [(text or "").split() for text in texts]
         new = list({w for words in split for w in words if w not in self._kept})
