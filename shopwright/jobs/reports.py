@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import checks, clicks, customers, monitoring, sales
+from shopwright.plans import checks, clicks, customers, monitoring, restatements, sales
 from shopwright.plans.lake import RetailLake
 
 
@@ -26,6 +26,11 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return checks.duplicate_key_report(checks.checked_models(_lake(spark, folder)))
 
 
+def metric_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures that a later drop changed after they had been published."""
+    return restatements.metric_restatements(_lake(spark, folder).silver_orders)
+
+
 def invalid_status_values(spark: SparkSession, folder: str) -> DataFrame:
     return checks.invalid_status_values(_lake(spark, folder).stg_orders)
 

@@ -1,7 +1,7 @@
 """The daily batch: load drops into silver, rebuild staging and marts, run the checks.
 
-A run for landing date D replaces silver rows of drop D only (dynamic partition
-overwrite on ``batch_date``), publishes staging as temporary views over all loaded
+A run for landing date D replaces the silver rows of drop D only, in all tables at the same
+moment, publishes staging as temporary views over all loaded
 drops, rebuilds each mart by full overwrite and evaluates all 26 checks on the
 written marts. Rerunning any drop, or a run stopped part-way and restarted, leaves
 the same silver and marts as one clean load.
@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from shopwright.config import prepare_session, run_instant, storage_root
 from shopwright.operators.quality import QualityGateFailed, failed_checks
 from shopwright.plans import checks, marts, silver, staging
-from shopwright.sources import files, warehouse
+from shopwright.sources import files, loads, schemas, warehouse
+from shopwright.sources.erased import without_erased
 from shopwright.sources.tables import RawSource
 
 DEFAULT_LANDING_DATE = dt.date(2025, 11, 28)
@@ -78,11 +79,11 @@ SILVER_SCHEMAS = {
     ]),
 }
 
-SILVER_PARTITIONS = {
-    "orders": ["batch_date", "order_date"],
-    "clickstream": ["batch_date", "event_date"],
-    "customers": ["batch_date"],
-}
+#: The column whose values are folders of a silver table.
+SILVER_DATES = {"orders": "order_date", "clickstream": "event_date", "customers": None}
+
+REJECTED = "rejected_orders"
+REJECTED_SCHEMA = schemas.with_batch_date(schemas.ORDER_FIELDS).add("reason", T.StringType())
 
 SILVER_COLUMNS = {
     "orders": silver.SILVER_ORDER_COLUMNS,
@@ -155,23 +156,21 @@ def load_drops(
     ``days`` are the landing days being loaded, by default those with any row; name them
     to have a day emptied whose corrected drop has no rows at all.
 
-    Also writes the rejected raw order rows to the quarantine. Returns the silver
-    rows written, read back from storage.
+    Also writes the rejected raw order rows to the quarantine. Readers see all drops of all
+    tables change at once. Customers erased before stay erased. Returns the silver rows
+    written, read back from storage.
     """
-    ingested_at = ingested_at or run_instant()
     spark = drops.orders.sparkSession
-    cleansed = cleanse_drops(drops, ingested_at)
-    loaded = spark.createDataFrame([(d,) for d in days or drops.landing_days()], "batch_date date")
+    days, load = days or drops.landing_days(), loads.new_load()
+    cleansed = cleanse_drops(drops, ingested_at or run_instant())
     for name, df in cleansed.items():
-        files.replace_drops(df, files.silver_path(root, name), SILVER_PARTITIONS[name], loaded)
-    files.replace_drops(
-        silver.rejected_orders(drops.orders),
-        files.quarantine_path(root, "rejected_orders"),
-        ["batch_date"],
-        loaded,
-    )
+        kept = without_erased(df, root, remove=name == "customers")
+        loads.write_load(kept, files.silver_path(root, name), load, SILVER_DATES[name])
+    rejected = without_erased(silver.rejected_orders(drops.orders), root)
+    loads.write_load(rejected, files.quarantine_path(root, REJECTED), load)
+    loads.enter_load(spark, root, load, [*cleansed, REJECTED], days)
     return {
-        name: read_silver(spark, root, name).join(F.broadcast(loaded), "batch_date", "left_semi")
+        name: loads.read_loads(spark, root, name, files.silver_path(root, name), SILVER_SCHEMAS[name], [load])
         .select(*SILVER_COLUMNS[name])
         for name in cleansed
     }
@@ -180,9 +179,13 @@ def load_drops(
 def read_silver(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All loaded drops of a silver table, in the table's column order."""
     path = files.silver_path(root, name)
-    if not files.table_exists(spark, path):
-        return spark.createDataFrame([], SILVER_SCHEMAS[name]).select(*SILVER_COLUMNS[name])
-    return files.read_table(spark, path, SILVER_SCHEMAS[name]).select(*SILVER_COLUMNS[name])
+    return loads.read_loads(spark, root, name, path, SILVER_SCHEMAS[name]).select(*SILVER_COLUMNS[name])
+
+
+def read_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined order rows of all loaded drops, with reasons."""
+    path = files.quarantine_path(root, REJECTED)
+    return loads.read_loads(spark, root, REJECTED, path, REJECTED_SCHEMA).drop("load")
 
 
 def publish_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -254,14 +257,29 @@ def run_daily_batch(
     return report
 
 
+def backfill(
+    spark: SparkSession, drops: Drops, root: str, first_day: dt.date, last_day: dt.date,
+    ingested_at: str | None = None,
+) -> dict[str, DataFrame]:
+    """Load a range of landing days again from corrected drops, then rebuild the marts.
+
+    Every day of the range is replaced in the silver tables and the quarantine, also one whose
+    corrected drop is empty; other days stay as they are. Until all are written, readers see
+    the old drops. Returns the marts, read back.
+    """
+    prepare_session(spark)
+    days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    load_drops(drops.only(days), root, ingested_at, days)
+    return rebuild_marts(spark, root, publish_staging(spark, root))
+
+
 def resume_from(
     spark: SparkSession, drops: Drops, root: str, first_day: dt.date, ingested_at: str | None = None
 ) -> dict[str, DataFrame]:
     """Restart after a stop: reload every drop from ``first_day`` on, then rebuild marts.
 
-    Reloading replaces each drop's silver partitions, so rows half-written by the
-    stopped run disappear and drops loaded before the stop stay as they were.
-    Returns the marts, read back.
+    What the stopped run has written was never entered and stays unread; drops loaded
+    before the stop stay as they were. Returns the marts, read back.
     """
     prepare_session(spark)
     load_drops(drops.since(first_day), root, ingested_at)

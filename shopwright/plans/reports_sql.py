@@ -563,3 +563,23 @@ SELECT a.product_category, a.days_between, a.intervals, a.customers,
            AND b.days_between <= a.days_between)::DOUBLE
        / (SELECT sum(b.intervals) FROM counts b WHERE b.product_category IS NOT DISTINCT FROM a.product_category) AS cumulative_share
 FROM counts a""")
+
+# The figures as published after every drop, each worked out afresh.
+METRIC_RESTATEMENTS_SQL = with_ctes(
+    SILVER_ORDERS_CTE,
+    STG_ORDERS_CTE.replace("order_timestamp, order_date\n", "order_timestamp, order_date, batch_date\n"), """
+published AS (
+  SELECT d.batch_date, o.order_date, count(DISTINCT order_id)::BIGINT AS total_orders,
+         sum(total_amount)::DECIMAL(20,2) AS daily_gmv,
+         coalesce(sum(total_amount) FILTER (WHERE status = 'COMPLETED'), 0)::DECIMAL(20,2) AS completed_revenue
+  FROM (SELECT DISTINCT batch_date FROM raw_orders) d JOIN stg_orders o ON o.batch_date <= d.batch_date
+  WHERE o.order_date IS NOT NULL GROUP BY ALL),
+both_states AS (
+  SELECT batch_date, order_date, row_number() OVER w AS n,
+         lag(total_orders) OVER w AS old_total_orders, total_orders AS new_total_orders,
+         lag(daily_gmv) OVER w AS old_daily_gmv, daily_gmv AS new_daily_gmv,
+         lag(completed_revenue) OVER w AS old_completed_revenue, completed_revenue AS new_completed_revenue
+  FROM published WINDOW w AS (PARTITION BY order_date ORDER BY batch_date))""", select="""
+SELECT * EXCLUDE (n) FROM both_states
+WHERE n > 1 AND (old_total_orders IS DISTINCT FROM new_total_orders OR old_daily_gmv IS DISTINCT FROM new_daily_gmv
+                 OR old_completed_revenue IS DISTINCT FROM new_completed_revenue)""")

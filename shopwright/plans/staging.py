@@ -15,8 +15,11 @@ from shopwright.functions.columns import (
 from shopwright.operators.dedup import keep_first
 
 
-def stg_orders(silver_orders: DataFrame) -> DataFrame:
-    """Orders with bounded ids, cents-rounded money and normalized status."""
+def stg_orders(silver_orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Orders with bounded ids, cents-rounded money and normalized status.
+
+    ``carry`` names further silver columns to keep as they are.
+    """
     return silver_orders.filter(F.col("order_id").isNotNull()).select(
         bounded_string("order_id", 64).alias("order_id"),
         bounded_string("customer_id", 64).alias("customer_id"),
@@ -30,6 +33,7 @@ def stg_orders(silver_orders: DataFrame) -> DataFrame:
         F.col("is_high_value_order").cast("boolean").alias("is_high_value_order"),
         F.col("order_timestamp").cast("timestamp_ntz").alias("order_timestamp"),
         F.col("order_date").cast("date").alias("order_date"),
+        *carry,
     )
 
 

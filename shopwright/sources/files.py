@@ -6,19 +6,19 @@ Layout under a storage root (a local path or any Hadoop file system URI, such as
 - ``raw/<dataset>/year=YYYY/month=MM/day=DD/``: one landing day of a dataset, CSV
   with a header (orders, customers) or JSON Lines (clickstream);
 - ``raw/products/``: the undated catalog, CSV with a header;
-- ``silver/<table>/batch_date=D/<date column>=X/``: silver rows of drop D, by row date;
-- ``quarantine/rejected_orders/batch_date=D/``;
+- ``silver/<table>/load=L/<date column>=X/``: silver rows of one load, by row date;
+- ``quarantine/rejected_orders/load=L/``;
+- ``loads/``: which load each drop is read from (see ``shopwright.sources.loads``);
 - ``marts/<model>/``: marts rebuilt by full overwrite.
 
-Writes of dated data use dynamic partition overwrite: only the partitions present
-in the written rows are replaced, atomically at job commit, so reloading a drop
-replaces exactly that drop and a stopped write leaves nothing visible.
+Landing files use dynamic partition overwrite: landing a day again replaces the files of
+that day only.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +114,25 @@ def read_landed(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return df.withColumn("batch_date", day_parts_to_date()).drop(*DAY_PARTS)
 
 
+def read_landed_if_any(spark: SparkSession, root: str, dataset: str) -> DataFrame | None:
+    """A landed dataset, or None where nothing of it has landed."""
+    try:
+        return read_landed(spark, root, dataset)
+    except AnalysisException:
+        return None
+
+
+def land_again(df: DataFrame, root: str, dataset: str, days: Iterable[dt.date]) -> None:
+    """Land whole days of a dated dataset anew, also those of which ``df`` has no row left."""
+    filled = {r[0] for r in df.select("batch_date").distinct().collect()}
+    land_dataset(df, root, dataset)
+    nothing = df.drop("batch_date").limit(0)
+    for day in sorted(set(days) - filled):
+        folder = join_path(raw_path(root, dataset), f"year={day:%Y}", f"month={day:%m}", f"day={day:%d}")
+        writer = nothing.write.mode("overwrite")
+        writer.options(**CSV_OPTIONS).csv(folder) if LANDING_FORMATS[dataset] == "csv" else writer.json(folder)
+
+
 def read_landing_day(spark: SparkSession, root: str, dataset: str, day) -> DataFrame:
     """One landing day of a dataset; the day filter prunes to that folder."""
     return read_landed(spark, root, dataset).filter(F.col("batch_date") == F.lit(day))
@@ -130,30 +149,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Iterable[str]) -
     balanced.write.mode("overwrite").options(**REPLACE_PARTITIONS).partitionBy(*cols).parquet(path)
 
 
-def _files_of(spark: SparkSession, path: str, schema: T.StructType, drops: DataFrame) -> set[tuple[str, str]]:
-    """(folder, file) of every stored file that holds rows of the given drops."""
-    stored = spark.read.schema(schema).parquet(path).select("batch_date", F.col("_metadata.file_path"))
-    rows = stored.join(F.broadcast(drops), "batch_date", "left_semi").select("file_path").distinct()
-    return {tuple(r.file_path.rsplit("/", 1)) for r in rows.collect()}
-
-
-def replace_drops(df: DataFrame, path: str, partition_cols: Iterable[str], drops: DataFrame) -> None:
-    """Replace all stored rows of whole drops, also in partitions that ``df`` no longer fills.
-
-    ``drops`` lists the landing days (``batch_date``) that ``df`` holds in full. New rows
-    are written first; a partition whose files have outlived that is then emptied. A
-    stopped run is put right by running it again.
-    """
-    spark = df.sparkSession
-    before = _files_of(spark, path, df.schema, drops) if table_exists(spark, path) else set()
-    write_partitioned(df, path, partition_cols)
-    if before:
-        stale = {folder for folder, _ in before & _files_of(spark, path, df.schema, drops)}
-        nothing = spark.createDataFrame([], df.drop(*partition_cols).schema)
-        for folder in sorted(stale):
-            nothing.write.mode("overwrite").parquet(unquote(folder))
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole table (full refresh)."""
     df.write.mode("overwrite").parquet(path)

@@ -9,7 +9,7 @@ from shopwright.functions.columns import parse_timestamp
 from shopwright.operators.joins import point_in_time_join
 from shopwright.operators.sketches import heavy_hitters
 from shopwright.plans import batch
-from shopwright.sources import files, schemas, warehouse
+from shopwright.sources import schemas, warehouse
 
 DAY, OTHER = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
 
@@ -28,7 +28,7 @@ def test_a_corrected_drop_replaces_all_of_its_rows(spark):
              ("C", -1.0, "2026-01-05T10:00:00", DAY), ("D", 7.0, None, DAY), ("E", 8.0, "2026-01-02T10:00:00", OTHER)]
     batch.load_drops(_drops(spark, first), root)
     stored = lambda: sorted(r.order_id for r in batch.read_silver(spark, root, "orders").collect())
-    rejected = lambda: files.read_table(spark, files.quarantine_path(root, "rejected_orders")).count()
+    rejected = lambda: batch.read_rejected(spark, root).count()
     assert stored() == ["A", "B", "D", "E"] and rejected() == 1
     batch.load_drops(_drops(spark, [("B", 9.0, "2026-01-05T10:00:00", DAY)]), root)
     assert stored() == ["B", "E"] and rejected() == 0
