@@ -19,11 +19,11 @@ def _lake(spark: SparkSession, folder: str) -> RetailLake:
 # data quality
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 26 declared checks with failures and verdicts."""
-    return checks.quality_report(checks.checked_models(_lake(spark, folder)))
+    return checks.quality_report(checks.checked_models(_lake(spark, folder).with_stored_staging()))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.duplicate_key_report(checks.checked_models(_lake(spark, folder)))
+    return checks.duplicate_key_report(checks.checked_models(_lake(spark, folder).with_stored_staging()))
 
 
 def metric_restatements(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,23 +26,20 @@ def point_in_time_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     how: str = "left",
-    salts: int = 8,
 ) -> DataFrame:
     """Attach to each fact the version of its key in force at ``ts``.
 
     A version matches when ``valid_from <= ts < valid_to``; a fact on a boundary
     takes the newer version, and NULL times match nothing. Versions must not
     overlap, so no fact is duplicated. Planned as an equi-join on ``key`` with a
-    range condition, never a nested loop. The facts of one key go to ``salts`` tasks
-    and its few versions to each of them, so no single task gets all facts of a hot key.
+    range condition, never a nested loop.
+
+    Adaptive execution measures the facts of each key and splits those of a hot one over several tasks,
+    each with a copy of the key's versions; no other version is copied. It can do so where the
+    versions come from a stored table, as in the daily batch.
     """
-    v = versions.withColumnRenamed(key, "__pit_key").withColumn(
-        "__pit_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
+    v = versions.withColumnRenamed(key, "__pit_key")
     cond: Column = (
-        (F.col(key) == F.col("__pit_key"))
-        & (F.pmod(F.xxhash64(ts), F.lit(salts)).cast("int") == F.col("__pit_salt"))
-        & (F.col(valid_from) <= F.col(ts))
-        & (F.col(ts) < F.col(valid_to))
+        (F.col(key) == F.col("__pit_key")) & (F.col(valid_from) <= F.col(ts)) & (F.col(ts) < F.col(valid_to))
     )
-    return facts.join(v, cond, how).drop("__pit_key", "__pit_salt")
+    return facts.join(v, cond, how).drop("__pit_key")

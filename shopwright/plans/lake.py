@@ -13,8 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.config import run_instant
+from shopwright.config import fresh_folder, join_path, run_instant
 from shopwright.plans import incremental, marts, silver, staging
+from shopwright.sources.files import read_table, write_table
 from shopwright.sources.tables import RawSource
 
 
@@ -93,6 +94,14 @@ class RetailLake:
     def clicks_with_whole_urls(self) -> DataFrame:
         return staging.stg_clickstream(self.silver_clickstream, whole_urls=True)
 
+    def with_stored_staging(self) -> RetailLake:
+        """Write the staging models once, for jobs that read them many times."""
+        root = fresh_folder(self.spark, "staging")
+        for name in ("stg_orders", "stg_customers", "stg_clickstream"):
+            write_table(getattr(self, name), join_path(root, name))
+            self.__dict__[name] = read_table(self.spark, join_path(root, name))
+        return self
+
     # marts
     @cached_property
     def dim_customers(self) -> DataFrame:

@@ -67,9 +67,22 @@ def test_equally_frequent_items_fill_the_list(spark):
     assert heavy_hitters(rows, ["month"], "url", 20, 0.001).count() == 20
 
 
-def test_facts_of_one_key_are_split(spark):
-    facts = spark.range(4000).selectExpr("'hot' as k", "timestamp_ntz'2026-01-01' + make_interval(0,0,0,0,0,0,id) as at")
-    versions = spark.sql("select 'hot' as k, timestamp_ntz'2025-01-01' as valid_from, timestamp_ntz'2027-01-01' as valid_to, 1 as v")
-    joined = point_in_time_join(facts, versions.hint("merge"), "k", "at")
-    assert joined.filter("v = 1").count() == 4000
-    assert "__pit_salt" in joined._jdf.queryExecution().executedPlan().toString()
+def test_facts_of_one_key_are_split(spark, scratch):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",  # as if the tables were large
+    }
+    hot = "if(id % 3 = 0, 'hot', concat('k', id % 997)) as k"
+    spark.range(0, 60_000, 1, 8).selectExpr(hot, "timestamp_ntz'2026-01-01' + make_interval(0,0,0,0,0,0,id) as at").write.parquet(scratch + "/facts")
+    spark.range(3000).selectExpr(hot).distinct().selectExpr(
+        "k", "timestamp_ntz'2025-01-01' as valid_from", "timestamp_ntz'2027-01-01' as valid_to", "1 as v").write.parquet(scratch + "/versions")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = point_in_time_join(spark.read.parquet(scratch + "/facts"), spark.read.parquet(scratch + "/versions"), "k", "at")
+        assert sum(r.v for r in joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

@@ -117,7 +117,8 @@ def test_propensity_scores_are_probabilities(spark, mid_dir):
 @pytest.mark.parametrize("job", ["customer_segments", "daily_gmv_forecast", "customer_churn_risk"])
 def test_learned_outputs_exist(spark, small_dir, job):
     df = getattr(insights, job)(spark, small_dir)
-    assert df.count() > 0
+    rows = df.collect()  # reads the scores, which a count would skip
+    assert rows and all(value is not None for value in rows[0])
 
 
 def test_recommendations_skip_bought_products(spark, small_dir):

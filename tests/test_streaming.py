@@ -1,5 +1,7 @@
 """Streams replayed over landed drops agree with the batch jobs, across restarts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -81,3 +83,17 @@ def test_watermarked_counts_never_exceed_batch_counts(spark, small_dir, batch_ev
     joined = got.join(want, ["window_start", "page_type"], "left")
     assert joined.filter(F.col("all_events").isNull() | (F.col("events") > F.col("all_events"))).count() == 0
     assert got.count() > 0
+    # Quarter by quarter: a window that ends before the watermark takes no more events.
+    rows = batch_events.filter("event_timestamp is not null").select(
+        F.concat(F.year("batch_date"), F.quarter("batch_date")).alias("quarter"), "event_timestamp", "page_type").collect()
+    hour, lateness = dt.timedelta(hours=1), dt.timedelta(hours=2)
+    counts, watermark = {}, dt.datetime.min
+    for quarter in sorted({r.quarter for r in rows}):
+        own = [r for r in rows if r.quarter == quarter]
+        for r in own:
+            start = r.event_timestamp.replace(minute=0, second=0, microsecond=0)
+            if start + hour > watermark:
+                counts[start, r.page_type] = counts.get((start, r.page_type), 0) + 1
+        watermark = max(r.event_timestamp for r in own) - lateness
+    final = {key: n for key, n in counts.items() if key[0] + hour <= watermark}
+    assert {(r.window_start, r.page_type): r.events for r in got.collect()} == final
