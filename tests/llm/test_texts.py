@@ -92,6 +92,17 @@ def test_exact_duplicates_of_every_length(texts):
     assert exact_dedup.exact_duplicates(texts([])).count() == 0
 
 
+def test_names_that_meet_are_lengthened(texts):
+    rows = [f"text {i % 700}" + "." * (i % 3) * 5000 for i in range(900)]  # far more texts than names of one byte
+    passes, unique = [], exact_dedup._names_are_unique
+    with pytest.MonkeyPatch.context() as counted:
+        counted.setattr(exact_dedup, "_names_are_unique", lambda named: passes.append(1) or unique(named))
+        found = exact_dedup.exact_duplicates(texts(rows), name_bytes=1).collect()
+    last = {text: i for i, text in enumerate(rows)}
+    assert {r.doc_id: r.keep_id for r in found} == {i: last[text] for i, text in enumerate(rows)}
+    assert 2 <= len(passes) <= 6
+
+
 def test_near_duplicates_equal_brute_force(texts):
     random.seed(9)
     rows = [None, "", "too short", "too short!"]
