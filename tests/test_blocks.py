@@ -1,5 +1,6 @@
 """Building-block jobs agree with the tables and with the full models."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopwright.jobs import blocks, models, reports
@@ -32,6 +33,20 @@ def test_sinks_keep_rows(spark, small_dir):
     assert blocks.jdbc_append(spark, small_dir).count() == silver.count()
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_named_and_stored_tables_keep_every_value(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    _same(blocks.named_table_scan(spark, folder), RawSource(spark, folder).raw_orders)
+    _same(blocks.materialize_view(spark, folder), models.stg_orders(spark, folder))
+    _same(blocks.materialize_table(spark, folder), models.fct_daily_metrics(spark, folder))
+
+
+def test_landing_folders_are_named_by_day(spark, small_dir):
+    found = {r.batch_date: r.path for r in blocks.date_partition_path(spark, small_dir).collect()}
+    days = {r[0] for r in RawSource(spark, small_dir).raw_orders.select("batch_date").distinct().collect()}
+    assert found == {d: f"year={d.year}/month={d.month:02}/day={d.day:02}" for d in days}
+
+
 def test_checks_agree_with_reports(spark, small_dir):
     assert blocks.check_positive_amounts(spark, small_dir).count() == \
         reports.nonpositive_amount_orders(spark, small_dir).count()
