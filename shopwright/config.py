@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 STORAGE_ROOT_CONF = "shopwright.storage.root"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -17,12 +18,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     Times are read and written in UTC, so a zone-less timestamp means the same
     instant on every executor; adaptive execution re-plans joins and coalesces
-    small shuffle partitions at run time; skewed join partitions are split.
+    small shuffle partitions at run time; skewed join partitions are split. New
+    streams keep their state on disk, since it grows with the keys ever seen.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     return spark
 
 

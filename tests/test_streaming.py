@@ -1,6 +1,7 @@
 """Streams replayed over landed drops agree with the batch jobs, across restarts."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from shopwright.config import fresh_folder
 from shopwright.jobs import operations, streams
 from shopwright.plans import clicks
 from shopwright.plans.lake import RetailLake
+from shopwright.sources import files
 from shopwright.sources.tables import RawSource
 from shopwright.streaming import ingest
 
@@ -38,18 +40,31 @@ def test_ingest_restart_mid_stream_loses_and_repeats_nothing(spark, small_dir):
     root = fresh_folder(spark, "test-restart-stream")
     target, checkpoint = ingest.stream_paths(root, "clickstream")
     days = src.batch_dates("click_events")
-    groups = ingest.day_groups(days, 1)
-    from shopwright.sources import files
+    groups = ingest.day_groups(days, 3)
     for group in groups:
         files.land_dataset(src.click_events.filter(F.col("batch_date").isin(group)), root, "clickstream")
-        q = ingest.start_click_ingest(spark, root, target, checkpoint)
-        q.awaitTermination()
-    # A micro-batch replayed after a crash writes nothing twice.
-    replay = src.click_events.filter(F.col("batch_date").isin(groups[-1]))
-    ingest.ingest_click_batch(replay, target)
-    got = ingest.read_ingested_clicks(spark, target)
-    assert got.count() == got.select("event_id").distinct().count()
-    assert got.count() == src.click_events.filter(F.col("event_id").isNotNull()).select("event_id").distinct().count()
+        ingest.start_click_ingest(spark, root, target, checkpoint).awaitTermination()
+
+    def stored():
+        return sorted(r[0] for r in ingest.read_ingested_clicks(spark, target).select("event_id").collect())
+
+    ids = src.click_events.filter(F.col("event_id").isNotNull()).select("event_id").distinct()
+    want = sorted(r[0] for r in ids.collect())
+    assert stored() == want
+    # A stop after the last micro-batch was stored, but before it was marked as done: it runs again.
+    commits = pathlib.Path(checkpoint) / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+    ingest.start_click_ingest(spark, root, target, checkpoint).awaitTermination()
+    assert (commits / str(last)).exists()
+    assert stored() == want
+    # Drops delivered again add nothing, whichever micro-batch first brought them.
+    again = src.click_events.filter(F.col("batch_date").isin(days[:40]))
+    files.land_dataset(again, root, "clickstream")
+    ingest.start_click_ingest(spark, root, target, checkpoint).awaitTermination()
+    assert max(int(f.name) for f in commits.iterdir() if f.name.isdigit()) > last
+    assert stored() == want
 
 
 def test_session_activity_matches_batch(spark, small_dir, batch_events):
