@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import checks, clicks, customers, monitoring, restatements, sales
+from shopwright.config import fresh_folder
+from shopwright.plans import backlog, catalog, checks, clicks, customers, incremental, journeys, monitoring, restatements, sales
 from shopwright.plans.lake import RetailLake
+from shopwright.sources.files import read_table, write_table
 
 
 def _lake(spark: SparkSession, folder: str) -> RetailLake:
@@ -246,3 +248,38 @@ def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     """How many days customers let pass between purchases in a category."""
     lake = _lake(spark, folder)
     return sales.repeat_purchase_interval(lake.order_states, lake.source.product_catalog)
+
+
+def _product_versions(lake: RetailLake) -> DataFrame:
+    """The catalog's history, stored as a table of its own before orders are tied to it."""
+    path = fresh_folder(lake.spark, "product-versions")
+    write_table(catalog.product_versions(lake.source.catalog_changes), path)
+    return read_table(lake.spark, path)
+
+
+def order_catalog_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with the category and list price in force when they were placed."""
+    lake = _lake(spark, folder)
+    return catalog.order_catalog_versions(lake.order_states, _product_versions(lake))
+
+
+def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales in the four weeks before and after each list price change."""
+    lake = _lake(spark, folder)
+    return catalog.price_change_impact(lake.order_states, _product_versions(lake))
+
+
+def pending_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending orders after each landing day, with those that came, went or went stale."""
+    raw_orders = _lake(spark, folder).source.raw_orders
+    return backlog.pending_order_backlog(incremental.cleanse_order_drops(raw_orders), raw_orders)
+
+
+def sign_in_stitching(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks credited to the customer who signs in later in the same session."""
+    return journeys.sign_in_stitching(_lake(spark, folder).stg_clickstream)
+
+
+def search_click_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Products opened straight from the results of each search phrase."""
+    return journeys.search_click_through(_lake(spark, folder).silver_clickstream)

@@ -61,3 +61,19 @@ def sessionize(
     return numbered.drop(
         "__bucket", "__prev", "__inner_start", "__first_start", "__visits_before", "__start"
     )
+
+
+def with_next(events: DataFrame, key: str, ts: str, tiebreak: str, value: str, bucket: str = "hour") -> DataFrame:
+    """Add ``next_<value>``: ``value`` of the key's following event, NULL for its last one.
+
+    Events of a key are ordered by ``ts``, then ``tiebreak``, which must tell them apart. The last event
+    of a bucket takes the first one of the key's next bucket.
+    """
+    e = events.withColumn("__bucket", F.date_trunc(bucket, F.col(ts)))
+    within = Window.partitionBy(key, "__bucket").orderBy(ts, tiebreak)
+    e = e.withColumn("__next", F.lead(F.struct(value)).over(within))
+    buckets = e.groupBy(key, "__bucket").agg(F.min(F.struct(ts, tiebreak, value)).alias("__first"))
+    following = F.lead("__first").over(Window.partitionBy(key).orderBy("__bucket"))
+    joined = e.join(buckets.select(key, "__bucket", following.alias("__later")), [key, "__bucket"])
+    found = F.when(F.col("__next").isNotNull(), F.col("__next")[value]).otherwise(F.col("__later")[value])
+    return joined.withColumn(f"next_{value}", found).drop("__bucket", "__next", "__later")

@@ -583,3 +583,83 @@ both_states AS (
 SELECT * EXCLUDE (n) FROM both_states
 WHERE n > 1 AND (old_total_orders IS DISTINCT FROM new_total_orders OR old_daily_gmv IS DISTINCT FROM new_daily_gmv
                  OR old_completed_revenue IS DISTINCT FROM new_completed_revenue)""")
+
+_STATES_CTE = """
+states AS (
+  SELECT order_id, customer_id, product_id, quantity, unit_price, total_amount, upper(trim(status, ' ')) AS status,
+         order_timestamp, cast(order_timestamp AS DATE) AS order_date
+  FROM cleansed_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1)"""
+
+_PRODUCT_VERSIONS_CTE = f"""
+product_versions AS (
+  SELECT *
+  FROM (SELECT product_id, name, category, base_price, batch_date, {parse_ts_sql('valid_from')} AS valid_from
+        FROM catalog_changes) changes
+  WHERE product_id IS NOT NULL AND valid_from IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, valid_from
+                             ORDER BY batch_date DESC, base_price DESC NULLS LAST, category DESC NULLS LAST,
+                                      name DESC NULLS LAST) = 1)"""
+
+ORDER_CATALOG_VERSIONS_SQL = with_ctes(SILVER_ORDERS_CTE, _STATES_CTE, _PRODUCT_VERSIONS_CTE, select="""
+SELECT s.*, v.name AS product_name, v.category AS product_category, v.base_price AS list_price,
+       v.valid_from AS version_from
+FROM states s ASOF LEFT JOIN product_versions v ON s.product_id = v.product_id AND s.order_timestamp >= v.valid_from""")
+
+PRICE_CHANGE_IMPACT_SQL = with_ctes(SILVER_ORDERS_CTE, _STATES_CTE, _PRODUCT_VERSIONS_CTE, f"""
+changes AS (
+  SELECT product_id, valid_from AS changed_at, lag(base_price) OVER w AS old_price, base_price AS new_price
+  FROM product_versions WHERE NOT isnan(base_price)
+  WINDOW w AS (PARTITION BY product_id ORDER BY valid_from) QUALIFY old_price <> new_price),
+sales AS (SELECT product_id AS sold_id, order_timestamp AS t, quantity, {money_sql('total_amount')} AS amount
+          FROM states WHERE status = 'COMPLETED' AND quantity > 0),
+near AS (SELECT c.*, s.*, t < changed_at AS early, coalesce(sold_id = product_id, false) AS own
+         FROM changes c LEFT JOIN sales s
+           ON t >= changed_at - INTERVAL 28 DAY AND t < changed_at + INTERVAL 28 DAY)""", select="""
+SELECT product_id, changed_at, old_price, new_price,
+       coalesce(sum(quantity) FILTER (WHERE own AND early), 0)::BIGINT AS units_before,
+       coalesce(sum(quantity) FILTER (WHERE own AND NOT early), 0)::BIGINT AS units_after,
+       coalesce(sum(amount) FILTER (WHERE own AND early), 0)::DECIMAL(20,2) AS revenue_before,
+       coalesce(sum(amount) FILTER (WHERE own AND NOT early), 0)::DECIMAL(20,2) AS revenue_after,
+       coalesce(sum(quantity) FILTER (WHERE early), 0)::BIGINT AS all_units_before,
+       coalesce(sum(quantity) FILTER (WHERE NOT early), 0)::BIGINT AS all_units_after
+FROM near GROUP BY ALL""")
+
+# The orders as they stood after each landing day, compared with the day before.
+PENDING_ORDER_BACKLOG_SQL = with_ctes(SILVER_ORDERS_CTE, f"""
+days AS (SELECT batch_date AS day, lag(batch_date) OVER (ORDER BY batch_date) AS day_before
+         FROM (SELECT DISTINCT batch_date FROM raw_orders)),
+pending AS (
+  SELECT d.day, order_id, {money_sql('total_amount')} AS amount, first_day
+  FROM days d JOIN (SELECT *, min(batch_date) OVER (PARTITION BY order_id) AS first_day FROM cleansed_orders) o
+    ON o.batch_date <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, order_id ORDER BY batch_date DESC) = 1
+          AND upper(trim(status, ' ')) = 'PENDING'),
+now AS (SELECT day, count(*) AS open_orders, sum(amount) AS open_amount,
+               count(*) FILTER (WHERE day - first_day > 14) AS stale_orders FROM pending GROUP BY day),
+kept AS (SELECT d.day, count(*) AS n FROM days d JOIN pending a ON a.day = d.day
+         JOIN pending b ON b.day = d.day_before AND b.order_id = a.order_id GROUP BY d.day)""", select="""
+SELECT d.day AS batch_date, coalesce(n.open_orders, 0)::BIGINT AS open_orders,
+       coalesce(n.open_amount, 0)::DECIMAL(20,2) AS open_amount, coalesce(n.stale_orders, 0)::BIGINT AS stale_orders,
+       (coalesce(n.open_orders, 0) - coalesce(k.n, 0))::BIGINT AS opened,
+       (coalesce(p.open_orders, 0) - coalesce(k.n, 0))::BIGINT AS closed
+FROM days d LEFT JOIN now n ON n.day = d.day LEFT JOIN now p ON p.day = d.day_before LEFT JOIN kept k ON k.day = d.day""")
+
+SIGN_IN_STITCHING_SQL = with_ctes(*CLICK_CHAIN, """
+signed AS (SELECT session_id, event_timestamp, min(customer_id) AS customer FROM stg_clickstream
+           WHERE customer_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY ALL)""", select="""
+SELECT c.event_id, c.session_id, c.customer_id, coalesce(c.customer_id, a.customer, b.customer) AS resolved_customer_id,
+       c.page_type, c.event_timestamp
+FROM stg_clickstream c
+ASOF LEFT JOIN signed a ON c.session_id = a.session_id AND c.event_timestamp <= a.event_timestamp
+ASOF LEFT JOIN signed b ON c.session_id = b.session_id AND c.event_timestamp > b.event_timestamp""")
+
+SEARCH_CLICK_THROUGH_SQL = with_ctes(SILVER_CLICKSTREAM_CTE, """
+visits AS (SELECT * FROM silver_clickstream WHERE event_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch_date) = 1),
+steps AS (SELECT url, split_part(lead(url) OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id), '?', 1) AS opened
+          FROM visits WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL),
+searches AS (SELECT lower(trim(url_decode(replace(split_part(substr(url, 11), '&', 1), '+', '%20')), ' ')) AS term,
+                    CASE WHEN opened LIKE '/product/_%' THEN substr(opened, 10) END AS product_id
+             FROM steps WHERE starts_with(url, '/search?q='))""", select="""
+SELECT term, product_id, count(*)::BIGINT AS clicks, (sum(count(*)) OVER (PARTITION BY term))::BIGINT AS searches
+FROM searches WHERE term <> '' GROUP BY term, product_id""")

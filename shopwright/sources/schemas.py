@@ -56,6 +56,7 @@ RAW_ORDERS = with_batch_date(ORDER_FIELDS)
 RAW_CUSTOMERS = with_batch_date(CUSTOMER_FIELDS)
 RAW_CLICKS = with_batch_date(CLICK_FIELDS)
 PRODUCT_CATALOG = PRODUCT_FIELDS
+CATALOG_CHANGES = with_batch_date(T.StructType([*PRODUCT_FIELDS.fields, T.StructField("valid_from", T.StringType())]))
 
 # Dataset names of the landing zone and the raw table each one carries.
 DATASETS = {

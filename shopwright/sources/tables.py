@@ -1,6 +1,6 @@
 """Readers of the stored raw tables: one Parquet table per dataset, with batch_date.
 
-A ``RawSource`` hands out the four raw tables of a folder. Each read names its
+A ``RawSource`` hands out the raw tables of a folder. Each read names its
 schema, so Spark reads only the columns a plan uses and pushes filters (such as a
 ``batch_date`` range) into the Parquet scan.
 """
@@ -21,6 +21,7 @@ RAW_TABLES = {
     "product_catalog": schemas.PRODUCT_CATALOG,
     "customer_snapshots": schemas.RAW_CUSTOMERS,
     "click_events": schemas.RAW_CLICKS,
+    "catalog_changes": schemas.CATALOG_CHANGES,
 }
 
 
@@ -68,6 +69,10 @@ class RawSource:
     def click_events(self) -> DataFrame:
         return self._dated("click_events")
 
+    @property
+    def catalog_changes(self) -> DataFrame:
+        return self._dated("catalog_changes")
+
     @property
     def product_catalog(self) -> DataFrame:
         if "product_catalog" not in self._cache:

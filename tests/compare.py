@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLE_NAMES = ["raw_orders", "product_catalog", "customer_snapshots", "click_events"]
+RAW_TABLE_NAMES = ["raw_orders", "product_catalog", "customer_snapshots", "click_events", "catalog_changes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

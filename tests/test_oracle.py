@@ -41,7 +41,9 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, odd_duck, job, fn, sql)
 
 
 @pytest.mark.parametrize("job", ["fct_daily_metrics", "fact_orders", "quality_report", "sessionize_by_inactivity",
-                                 "referral_revenue_attribution", "repeat_purchase_interval"])
+                                 "referral_revenue_attribution", "repeat_purchase_interval", "order_catalog_versions",
+                                 "price_change_impact", "pending_order_backlog", "sign_in_stitching",
+                                 "search_click_through"])
 def test_matches_reference_on_small_tables(spark, small_dir, job):
     fn, sql = {p[0]: (p[1], p[2]) for p in PAIRS}[job]
     assert_same(fn(spark, small_dir), duck(small_dir), sql, exclude=("ingested_at",))
