@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwright.config import checkpoint_root
 from shopwright.sources import files
 
 BUCKET = "key_bucket"
@@ -40,23 +39,25 @@ def replace_keys(
 ) -> None:
     """Store ``updates`` at ``path``, replacing stored rows with the same key.
 
-    ``updates`` holds at most one row per key; NULL key parts compare equal.
+    ``updates`` holds at most one row per key; NULL key parts compare equal. They are computed
+    once and kept until stored: computing them may mean updating and saving a stream's whole state.
     """
     spark = updates.sparkSession
-    incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    schema = incoming.schema
-    stored = stored_or_empty(spark, path, schema)
-    hit = incoming.select(BUCKET).distinct()
-    # At most ``buckets`` bucket numbers: a bounded broadcast.
-    stored_hit = stored.join(F.broadcast(hit), BUCKET, "left_semi")
-    cond = None
-    for k in keys:
-        c = stored_hit[k].eqNullSafe(incoming[k])
-        cond = c if cond is None else (cond & c)
-    kept = stored_hit.join(incoming.select(*keys), cond, "left_anti")
-    merged = kept.unionByName(incoming)
-    checkpoint_root(spark)
-    files.write_partitioned(merged.checkpoint(eager=True), path, [BUCKET])
+    incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
+    try:
+        stored = stored_or_empty(spark, path, incoming.schema)
+        hit = incoming.select(BUCKET).distinct()
+        # At most ``buckets`` bucket numbers: a bounded broadcast.
+        stored_hit = stored.join(F.broadcast(hit), BUCKET, "left_semi")
+        cond = None
+        for k in keys:
+            c = stored_hit[k].eqNullSafe(incoming[k])
+            cond = c if cond is None else (cond & c)
+        kept = stored_hit.join(incoming.select(*keys), cond, "left_anti")
+        # New files replace the old ones only after all tasks have read and written.
+        files.write_partitioned(kept.unionByName(incoming), path, [BUCKET])
+    finally:
+        incoming.unpersist()
 
 
 def with_bucket(schema: T.StructType) -> T.StructType:

@@ -1,6 +1,7 @@
 """Streams replayed over landed drops agree with the batch jobs, across restarts."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import Window
@@ -10,8 +11,9 @@ from shopwright.config import fresh_folder
 from shopwright.jobs import operations, streams
 from shopwright.plans import clicks
 from shopwright.plans.lake import RetailLake
+from shopwright.sources import files
 from shopwright.sources.tables import RawSource
-from shopwright.streaming import ingest
+from shopwright.streaming import ingest, sinks
 
 
 def _same(a, b, cols):
@@ -97,3 +99,32 @@ def test_watermarked_counts_never_exceed_batch_counts(spark, small_dir, batch_ev
         watermark = max(r.event_timestamp for r in own) - lateness
     final = {key: n for key, n in counts.items() if key[0] + hour <= watermark}
     assert {(r.window_start, r.page_type): r.events for r in got.collect()} == final
+
+
+def _files_by_folder(path):
+    return [len(list(folder.glob("*.parquet"))) for folder in pathlib.Path(path).glob("*=*")]
+
+
+@pytest.fixture()
+def without_adaptive_execution(spark):
+    """Streams that keep state run their micro-batches this way."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_keyed_updates_are_computed_once_and_stored_in_one_file_a_bucket(spark, scratch, without_adaptive_execution):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for part in rows:
+            computed.add(len(part))
+            yield part
+
+    for first in (0, 500):
+        updates = spark.range(first, first + 1000, numPartitions=4).selectExpr("id", f"{first} as seen")
+        sinks.replace_keys(updates.mapInPandas(count, "id long, seen int"), f"{scratch}/keyed", ["id"], buckets=8)
+    assert computed.value == 2000
+    assert _files_by_folder(f"{scratch}/keyed") == [1] * 8
+    stored = sinks.read_keyed(spark, f"{scratch}/keyed", "id long, seen int, key_bucket int")
+    assert sorted(map(tuple, stored.collect())) == [(i, 0 if i < 500 else 500) for i in range(1500)]
