@@ -128,3 +128,15 @@ def test_keyed_updates_are_computed_once_and_stored_in_one_file_a_bucket(spark,
     assert _files_by_folder(f"{scratch}/keyed") == [1] * 8
     stored = sinks.read_keyed(spark, f"{scratch}/keyed", "id long, seen int, key_bucket int")
     assert sorted(map(tuple, stored.collect())) == [(i, 0 if i < 500 else 500) for i in range(1500)]
+
+
+def test_click_batch_adds_one_file_to_a_date(spark, scratch, without_adaptive_execution):
+    # Made-up clicks: every id comes in two drops, and the earlier drop's row is kept.
+    clicks = spark.range(400).selectExpr(
+        "concat('e', id % 200) as event_id", "'s' as session_id", "'c' as customer_id", "concat('/p', id) as url",
+        "'web' as device", "'ad' as referral_source", "concat('2025-01-0', 1 + id % 2, 'T10:00:00') as event_timestamp",
+        "date_add(date'2025-01-03', cast(id div 200 as int)) as batch_date")
+    ingest.ingest_click_batch(clicks, f"{scratch}/clicks")
+    assert _files_by_folder(f"{scratch}/clicks") == [1, 1]
+    got = ingest.read_ingested_clicks(spark, f"{scratch}/clicks").select("url", "batch_date").collect()
+    assert sorted(map(tuple, got)) == sorted((f"/p{i}", dt.date(2025, 1, 3)) for i in range(200))
