@@ -140,3 +140,16 @@ def test_click_batch_adds_one_file_to_a_date(spark, scratch, without_adaptive_ex
     assert _files_by_folder(f"{scratch}/clicks") == [1, 1]
     got = ingest.read_ingested_clicks(spark, f"{scratch}/clicks").select("url", "batch_date").collect()
     assert sorted(map(tuple, got)) == sorted((f"/p{i}", dt.date(2025, 1, 3)) for i in range(200))
+
+
+def test_landed_clicks_take_less_room_than_their_text(spark, scratch):
+    # Made-up clicks.
+    clicks = spark.range(2000).selectExpr(
+        "concat('e', id) as event_id", "'s' as session_id", "cast(null as string) as customer_id", "'/cart' as url",
+        "'web' as device", "'ad' as referral_source", "'2025-01-01T10:00:00' as event_timestamp", "date'2025-01-01' as batch_date")
+    files.land_dataset(clicks, scratch, "clickstream")
+    text = spark.read.text(files.raw_path(scratch, "clickstream"))
+    assert '"customer_id":null' in text.first()[0]
+    landed = sum(f.stat().st_size for f in pathlib.Path(scratch).rglob("part-*"))
+    assert landed < text.selectExpr("sum(length(value))").first()[0] / 4
+    _same(files.read_landed(spark, scratch, "clickstream"), clicks, clicks.columns)
