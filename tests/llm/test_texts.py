@@ -8,12 +8,13 @@ from fractions import Fraction
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shopwright.llm import bpe, exact_dedup, language, licenses, mixing, near_dedup, token_files
+from shopwright.llm import bpe, chunks, exact_dedup, language, licenses, mixing, near_dedup, token_files
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
@@ -58,6 +59,33 @@ def test_both_encoders_agree_with_the_library_in_all_scripts():
         assert not different
 
 
+@needs_vocabulary
+def test_columns_are_encoded_like_single_texts():
+    definition = open(VOCABULARY, encoding="utf-8").read()
+    library, cache = Tokenizer.from_str(definition), token_files.ChunkCache(token_files.ChunkEncoder(definition))
+    spaces = [f"a{chr(c)}b" for c in range(0x3001) if chr(c).isspace()]
+    for rows in (MANY_SCRIPTS, spaces, [s for s in spaces if not "\x1c" <= s[1] <= "\x1f"], [None, "", " a  b "], []):
+        ids, lengths = cache.encode_column(pa.array(rows, pa.string()), np.array([2], "<u4").tobytes())
+        wanted = [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in rows]
+        assert lengths.tolist() == list(map(len, wanted))
+        assert ids.tolist() == [i for text in wanted for i in text]
+
+
+def test_a_full_cache_keeps_the_chunks_still_in_use():
+    encoded = []
+
+    def encode_all(chunks, known):
+        encoded.extend(chunks)
+        return [len(chunk).to_bytes(4, "little") for chunk in chunks]
+
+    cache = chunks.ChunkCache(encode_all, limit=3)
+    for rows in (["a bb", "ccc a"], ["a dddd", "bb a"], ["bb", None, "a" * 70], ["a dddd"]):
+        ids, lengths = cache.encode_column(pa.array(rows))
+        assert ids.tolist() == [len(chunk) for text in rows for chunk in (text or "").split()]
+        assert lengths.tolist() == [len((text or "").split()) for text in rows]
+    assert sorted(encoded) == ["a", "a" * 70, "bb", "ccc", "dddd"]
+
+
 @needs_vocabulary
 def test_token_files_give_back_every_id(spark, texts, tmp_path):
     definition = open(VOCABULARY, encoding="utf-8").read()
