@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from fractions import Fraction
 from itertools import islice
@@ -253,6 +254,19 @@ def test_stages_keep_documents_without_an_id(spark):
     assert corpus_pipeline.mix_sources(spark, table.filter("doc_id is null or doc_id = 1"), "").count() == 3
 
 
+def test_memory_of_labelling_does_not_follow_the_scores_of_all_words():
+    scores = np.random.default_rng(0).normal(size=(language.BUCKETS, 12)).astype(np.float32)
+    model = language.LanguageModel([f"l{i}" for i in range(12)], scores, np.zeros((len(language.SCRIPTS) + 1, 12), np.float32))
+    texts = [" ".join(f"w{(i * j) % 977}" for j in range(200)) for i in range(4096)]  # made up for the test
+    model.label(texts[:10])
+    tracemalloc.start()
+    labels = model.label(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(found) for found, _ in labels] == [200] * 4096
+    assert peak < 4096 * 200 * 12 * 4  # the scores of every word alone
+
+
 def test_languages_and_their_spans(spark):
     words = {"en": "the thing is that this other weather", "de": "der die das nicht eine wir über", "el": "και το της είναι"}
     rows = [(i, lang, " ".join(random.Random(i).choices(text.split(), k=30))) for i in range(20) for lang, text in words.items()]
