@@ -129,6 +129,23 @@ def test_recommendations_skip_bought_products(spark, small_dir):
     assert recs.groupBy("customer_id").count().agg(F.max("count")).first()[0] <= 10
 
 
+def test_preferred_items_are_the_best_of_all_pairs(spark, monkeypatch):
+    import numpy as np
+
+    from shopwright.plans import learning
+
+    monkeypatch.setattr(learning, "USERS_PER_GROUP", 100)
+    draw = np.random.default_rng(1)
+    users, items = draw.normal(size=(350, 4)), draw.normal(size=(900, 4)) * draw.exponential(size=(900, 1))
+    tables = [spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(t)], "id int, features array<float>")
+              for t in (users, items)]
+    found = learning.preferred_items(*tables, 7).groupBy("user").agg(F.collect_set("item").alias("items")).collect()
+    best = np.argsort(-users @ items.T, 1)[:, :7]
+    assert {r.user: set(r["items"]) for r in found} == {i: set(row) for i, row in enumerate(best.tolist())}
+    few = learning.preferred_items(tables[0], tables[1].filter("id < 3"), 7)
+    assert few.count() == few.distinct().count() == 350 * 3
+
+
 def test_propensity_ranks_held_out_sessions(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
