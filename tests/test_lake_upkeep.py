@@ -180,3 +180,18 @@ def test_backfill_leaves_only_corrected_rows(spark):
     figures = sorted(map(str, marts["fct_daily_metrics"].collect()))
     again = batch.backfill(spark, corrected, root, D[1], D[3], at)
     assert stored(spark, root) == once and sorted(map(str, again["fct_daily_metrics"].collect())) == figures
+
+
+def test_groups_of_drops_load_like_one_after_the_other(spark):
+    together, apart = fresh_folder(spark, "test-groups"), fresh_folder(spark, "test-groups")
+    at, groups = "2026-02-01 00:00:00", [D[:2], [D[2]], D[3:]]
+    drops = made_up_drops(spark).where(F.col("batch_date") != D[2])  # the second group has no rows at all
+    for days in groups:
+        batch.load_drops(drops.only(days), apart, at, days)
+    batch.load_drop_groups(drops, together, groups, at)
+    assert stored(spark, together) == stored(spark, apart)
+    per_date = lambda root: {r[1]: r.files_before for r in compaction.compact_table(spark, root, "orders").collect()}
+    assert per_date(together) == per_date(apart)
+    for root in (together, apart):
+        batch.load_drops(made_up_drops(spark).only([D[2]]), root, at, [D[2]])
+    assert stored(spark, together) == stored(spark, apart)
