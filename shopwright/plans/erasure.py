@@ -32,7 +32,8 @@ def _erase_landed(spark: SparkSession, root: str) -> None:
         landed = files.read_landed_if_any(spark, root, dataset)
         days = _holding_erased(landed, root, "batch_date") if landed is not None else []
         if days:
-            files.land_again(without_erased(landed.filter(F.col("batch_date").isin(days)), root, remove), root, dataset, days)
+            kept = without_erased(landed.filter(F.col("batch_date").isin(days)), root, remove, in_place=True)
+            files.land_again(kept, root, dataset, days)
 
 
 def erase_customers(spark: SparkSession, root: str, customer_ids: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def erase_customers(spark: SparkSession, root: str, customer_ids: DataFrame) ->
         if holding:
             of_drop = loads.registered(spark, root, name).of_drop
             load = loads.new_load()
-            loads.write_load(without_erased(current(holding).drop("load"), root, remove), path, load, date_col)
+            kept = without_erased(current(holding).drop("load"), root, remove, in_place=True)
+            loads.write_parts(kept, path, load, date_col)  # rows of a date already share its files
             loads.enter_load(spark, root, load, [name], [drop for drop, source in of_drop.items() if source in holding])
             loads.overwrite_with_nothing(spark, path, schema, holding, date_col)
         after = current().agg(*counts).first()

@@ -195,3 +195,22 @@ def test_groups_of_drops_load_like_one_after_the_other(spark):
     for root in (together, apart):
         batch.load_drops(made_up_drops(spark).only([D[2]]), root, at, [D[2]])
     assert stored(spark, together) == stored(spark, apart)
+
+
+def test_erasure_writes_rows_from_where_they_were_read(spark, monkeypatch):
+    root, drops, plans = fresh_folder(spark, "test-erasure"), made_up_drops(spark, D[:2]), []
+    for name, rows in {"orders": drops.orders, "customers": drops.customers, "clickstream": drops.clickstream}.items():
+        files.land_dataset(rows, root, name)
+    batch.load_drops(drops, root)
+
+    def noting(write):
+        def noted(df, *rest):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return write(df, *rest)
+        return noted
+
+    monkeypatch.setattr(loads, "write_parts", noting(loads.write_parts))
+    monkeypatch.setattr(files, "_write_days", noting(files._write_days))
+    erasure.erase_customers(spark, root, spark.createDataFrame([("C1",)], "customer_id string"))
+    assert len(plans) == 7 and all("BroadcastHashJoin" in plan for plan in plans)
+    assert not any("REBALANCE" in plan or "SortMergeJoin" in plan for plan in plans)
